@@ -9,6 +9,8 @@ file into observation rows and files them under their snapshot time.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,7 +197,9 @@ def land(rows: DataFrame, lake: str) -> str:
 
 def weather_feed_lake(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Land the feed in a partitioned lake and read back what the lake holds."""
-    lake = lake or f"{shared_dir(spark)}/stationlake/lake/weather"
+    if lake is None:
+        digest = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:16]
+        lake = f"{shared_dir(spark)}/stationlake/lake/weather/{digest}"
     land(weather_feed_landing(spark, data_dir), lake)
     return spark.read.schema(
         OBSERVATION_SCHEMA

@@ -248,3 +248,8 @@ FROM valid v
 LEFT JOIN taxi_zones pu ON pu.LocationID = v.PULocationID
 LEFT JOIN taxi_zones dz ON dz.LocationID = v.DOLocationID
 """
+
+TRIP_DAILY_COUNTS_SQL = f"""
+WITH {PARSED}
+SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trips FROM valid GROUP BY 1
+"""

@@ -30,6 +30,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching table ``name`` whether it is stored as one file or as a folder of files.
+
+    File stream sources need a folder or a glob, never a single file path.
+    """
+    return f"{table_path(data_dir, name)}*"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     reader = spark.read
