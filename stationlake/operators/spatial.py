@@ -16,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.session import ensure_checkpoint_dir
+
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -63,7 +65,9 @@ def nearest_neighbours(points: DataFrame, cell_deg: float = 1.0,
     """
     n_rows = int(math.ceil(180 / cell_deg))
     n_cols = int(math.ceil(360 / cell_deg))
-    cells = _cells(points.select("id", "lat", "lon"), cell_deg, n_rows, n_cols).cache()
+    ensure_checkpoint_dir(points.sparkSession)
+    # Each round's results are checkpointed so the plan does not grow with the rounds.
+    cells = _cells(points.select("id", "lat", "lon"), cell_deg, n_rows, n_cols).checkpoint()
     others = cells.select(
         F.col("id").alias("_oid"), F.col("lat").alias("_olat"), F.col("lon").alias("_olon"),
         F.col("_cr").alias("_ocr"), F.col("_cc").alias("_occ"),
@@ -95,11 +99,11 @@ def nearest_neighbours(points: DataFrame, cell_deg: float = 1.0,
         bound = F.lit(float("inf")) if covers_all else _outside_bound_km(r, cell_deg, n_rows, n_cols, radius_km)
         settled = best.where(F.col("_best.d") < bound).select(
             "id", F.col("_best.o").alias("nearest_id"), F.col("_best.d").alias("distance_km")
-        ).cache()
+        ).checkpoint()
         found.append(settled)
         if covers_all:
             break
-        pending = pending.join(settled.select("id"), "id", "left_anti").cache()
+        pending = pending.join(settled.select("id"), "id", "left_anti").checkpoint()
         if pending.limit(1).count() == 0:
             break
         r *= 2

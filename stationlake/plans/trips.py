@@ -74,8 +74,9 @@ def rejected_trips(raw: DataFrame) -> DataFrame:
 
 
 def valid_trips(typed: DataFrame) -> DataFrame:
-    """Trips with passengers and distance (a null in either drops the row)."""
-    return typed.where((F.col("passenger_count") > 0) & (F.col("trip_distance") > 0))
+    """Trips with passengers and distance (a null or NaN in either drops the row)."""
+    distance = F.col("trip_distance")
+    return typed.where((F.col("passenger_count") > 0) & (distance > 0) & ~F.isnan(distance))
 
 
 def duration_seconds(pickup: str = "lpep_pickup_datetime", dropoff: str = "lpep_dropoff_datetime") -> Column:
