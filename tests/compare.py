@@ -42,3 +42,8 @@ def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
     for a, b in zip(left, right):
         assert len(a) == len(b), f"width {a} vs {b}"
         assert all(_close(x, y) for x, y in zip(a, b)), f"{a} != {b}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
