@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from stationlake.sources.schemas import TAXI_ZONE_SCHEMA
 
 
-def _file_name() -> F.Column:
-    return F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+def _file_name(level: int = -1) -> F.Column:
+    """The last path part of each row's file (``level=-2`` gives its folder)."""
+    return F.element_at(F.split(F.col("_metadata.file_path"), "/"), level)
 
 
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
@@ -29,24 +30,32 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def read_csv_text(spark: SparkSession, paths: Sequence[str], source_column: str = "source_file") -> DataFrame:
-    """Each CSV file read as text columns named by its own header, stacked by name, with its file name."""
+def read_csv_text(spark: SparkSession, paths: Sequence[str], source_column: str = "source_file",
+                  name_level: int = -1) -> DataFrame:
+    """Each CSV file read as text columns named by its own header, stacked by name, with its file name.
+
+    ``name_level=-2`` names rows by the folder holding the file, for datasets
+    written as a folder per month.
+    """
     frames = [
-        spark.read.option("header", True).option("mode", "PERMISSIVE").csv(p).withColumn(source_column, _file_name())
+        spark.read.option("header", True).option("mode", "PERMISSIVE").csv(p)
+        .withColumn(source_column, _file_name(name_level))
         for p in paths
     ]
     stacked = union_by_name(frames)
     return stacked.select(source_column, *[c for c in stacked.columns if c != source_column])
 
 
-def read_csv_inferred(spark: SparkSession, paths: Sequence[str], source_column: str = "source_file") -> DataFrame:
+def read_csv_inferred(spark: SparkSession, paths: Sequence[str], source_column: str = "source_file",
+                      name_level: int = -1) -> DataFrame:
     """Each CSV file with types inferred from its own content, stacked by name.
 
     Where files disagree on a column's type, the stacked column takes the wider
     type (for example ``int`` and ``double`` give ``double``).
     """
     frames = [
-        spark.read.option("header", True).option("inferSchema", True).csv(p).withColumn(source_column, _file_name())
+        spark.read.option("header", True).option("inferSchema", True).csv(p)
+        .withColumn(source_column, _file_name(name_level))
         for p in paths
     ]
     stacked = union_by_name(frames)
