@@ -20,11 +20,25 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Inclusive value ranges of the integer types that text is parsed into.
+INTEGER_RANGES = {
+    "tinyint": (-128, 127),
+    "smallint": (-32768, 32767),
+    "int": (-2147483648, 2147483647),
+}
+
+
 def parse_integer(col: str | Column, spark_type: str) -> tuple[Column, Column]:
-    """Integer text such as ``2`` or ``2.0`` (only zeros after the point) into ``spark_type``."""
+    """Integer text such as ``2`` or ``2.0`` (only zeros after the point) into ``spark_type``.
+
+    The text is read as a double and range-checked before the narrowing cast;
+    doubles hold every integer of these types exactly, and the check avoids the
+    slow failure path of a string-to-integer cast on text like ``2.0``.
+    """
     c = _c(col)
-    digits = F.regexp_extract(c, r"^(-?[0-9]+)", 1)
-    value = F.when(c.rlike(INTEGER_TEXT), digits.try_cast(spark_type))
+    lo, hi = INTEGER_RANGES[spark_type]
+    number = c.try_cast("double")
+    value = F.when(c.rlike(INTEGER_TEXT) & number.between(lo, hi), number.cast(spark_type))
     ok = c.isNull() | value.isNotNull()
     return value, ok
 

@@ -58,3 +58,17 @@ def distinct_rows(df: DataFrame, keep: Sequence[str | Column], keys: Sequence[st
     fp = with_fingerprint(df)
     projected = fp.select(*keep, FP_HI, FP_LO)
     return projected.dropDuplicates([*keys, FP_HI, FP_LO]).drop(FP_HI, FP_LO)
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, tested after ``df``'s own projection has run.
+
+    Catalyst moves a filter below a projection by substituting the projected
+    expressions into the condition. When the projection is expensive (strict
+    parsing of many text fields) the work is then done twice, and the fused
+    code grows past what the JIT compiles. A one-element ``explode`` is a
+    generator, which filters are not moved across: each row is emitted once when
+    ``condition`` is true and dropped otherwise (null counts as false).
+    """
+    marker = "_keep_row"
+    return df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias(marker)).drop(marker)

@@ -19,7 +19,7 @@ from stationlake.functions.payments import payment_type_description, register_pa
 from stationlake.operators.lookup import lookup_join
 from stationlake.operators.ranking import global_top_k, top_k_per_group
 from stationlake.operators.regression import two_feature_fit
-from stationlake.operators.rows import distinct_rows
+from stationlake.operators.rows import distinct_rows, keep_rows
 from stationlake.session import shared_dir
 from stationlake.sinks import writers
 from stationlake.sources import tables
@@ -50,27 +50,39 @@ def _parser(name: str) -> tuple[Column, Column]:
     raise ValueError(f"no parser for {name}")
 
 
-def _first_failure(columns: Sequence[str]) -> Column:
-    failure = None
+def _first_failure(columns: Sequence[str], typed_prefix: str | None = None) -> Column:
+    """Name of the first column (in file order) whose text is present but does not parse; null if none.
+
+    With ``typed_prefix`` the parsed values are read from already projected
+    columns ``<prefix><name>`` instead of being parsed again.
+    """
+    checks = []
     for name in columns:
-        _, ok = _parser(name)
-        step = F.when(~ok, F.lit(name))
-        failure = step if failure is None else F.coalesce(failure, step)
-    return failure
+        value = F.col(typed_prefix + name) if typed_prefix is not None else _parser(name)[0]
+        checks.append(F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name)))
+    return F.coalesce(*checks)
+
+
+def _with_parsed(raw: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Raw rows plus typed values (``_typed_<name>``) and the first failing column, in one projection."""
+    present = [c for c in TRIP_COLUMNS if c in raw.columns]
+    typed = raw.select("*", *[_parser(c)[0].alias(f"_typed_{c}") for c in present])
+    return typed.withColumn(FAILED_COLUMN, _first_failure(present, "_typed_")), present
 
 
 def parse_trips(raw: DataFrame) -> DataFrame:
     """Typed trip rows; rows failing any column are left out (see :func:`rejected_trips`)."""
-    present = [c for c in TRIP_COLUMNS if c in raw.columns]
-    typed = [_parser(c)[0].alias(c) for c in present]
+    parsed, present = _with_parsed(raw)
     passthrough = [c for c in raw.columns if c not in TRIP_COLUMNS]
-    return raw.where(_first_failure(present).isNull()).select(*passthrough, *typed)
+    kept = keep_rows(parsed, F.col(FAILED_COLUMN).isNull())
+    return kept.select(*passthrough, *[F.col(f"_typed_{c}").alias(c) for c in present])
 
 
 def rejected_trips(raw: DataFrame) -> DataFrame:
     """Raw rows that typed parsing rejects, unchanged, with the first failing column in file order."""
-    present = [c for c in TRIP_COLUMNS if c in raw.columns]
-    return raw.withColumn(FAILED_COLUMN, _first_failure(present)).where(F.col(FAILED_COLUMN).isNotNull())
+    parsed, _ = _with_parsed(raw)
+    rejected = keep_rows(parsed, F.col(FAILED_COLUMN).isNotNull())
+    return rejected.select(*raw.columns, FAILED_COLUMN)
 
 
 def valid_trips(typed: DataFrame) -> DataFrame:
