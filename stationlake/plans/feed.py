@@ -112,13 +112,12 @@ def redeliveries(grids: DataFrame) -> DataFrame:
                        nan_as_null=False)
     first = cells.where(F.col("created") == F.col("first_created"))
     last = cells.where(F.col("created") == F.col("last_created"))
-    a = first.select("filename", "station", "time", *[F.col(f"`{m}`").alias(f"a_{i}") for i, m in enumerate(MEASURES)])
-    b = last.select("filename", "station", "time", *[F.col(f"`{m}`").alias(f"b_{i}") for i, m in enumerate(MEASURES)])
+    a = first.select("filename", "station", "time", _measure_vector(nan_as_null=False).alias("a"))
+    b = last.select("filename", "station", "time", _measure_vector(nan_as_null=False).alias("b"))
     pairs = a.join(b, ["filename", "station", "time"])
-    changed: Column = F.lit(0)
-    for i in range(len(MEASURES)):
-        x, y = F.col(f"a_{i}"), F.col(f"b_{i}")
-        changed = changed + F.when(x.isNotNull() & y.isNotNull() & (x != y), 1).otherwise(0)
+    # Cells present in both deliveries that differ; NaN equals NaN in Spark's comparison.
+    zipped = F.arrays_zip(F.col("a").alias("x"), F.col("b").alias("y"))
+    changed = F.size(F.filter(zipped, lambda p: p["x"].isNotNull() & p["y"].isNotNull() & (p["x"] != p["y"])))
     per_file = pairs.groupBy("filename").agg(F.sum(changed).cast("long").alias("_changed"))
     bad = ends.groupBy("filename").agg(F.max(F.col("_bad").cast("int")).alias("_any_bad"))
     return (
@@ -206,24 +205,29 @@ def weather_feed_lake(spark: SparkSession, data_dir: str, lake: str | None = Non
     ).parquet(lake).select(*OBSERVATION_SCHEMA.fieldNames())
 
 
+def _measure_vector(nan_as_null: bool = True) -> Column:
+    """All measures of a row as one array, in table order (NaN as null when asked)."""
+    cols = []
+    for m in MEASURES:
+        x = F.col(f"`{m}`")
+        cols.append(F.when(~F.isnan(x), x) if nan_as_null else x)
+    return F.array(*cols)
+
+
+def differing_count(left: str, right: str) -> Column:
+    """Positions where two equally long arrays differ, null equal to null."""
+    pairs = F.arrays_zip(F.col(left).alias("a"), F.col(right).alias("b"))
+    return F.size(F.filter(pairs, lambda p: ~p["a"].eqNullSafe(p["b"])))
+
+
 def reconcile(landed: DataFrame, observations: DataFrame) -> DataFrame:
     """Pairs of landed rows and distinct lake rows with equal station and snapshot time, with differing measures."""
-    def nn(c: str) -> Column:
-        x = F.col(f"`{c}`")
-        return F.when(~F.isnan(x), x)
-
     held = distinct_rows(
-        observations, ["station", "datetime", *[nn(m).alias(f"o_{i}") for i, m in enumerate(MEASURES)]],
-        keys=["station"],
+        observations, ["station", "datetime", _measure_vector().alias("held")], keys=["station"]
     ).where(F.col("datetime").isNotNull())
-    fresh = landed.where(F.col("datetime").isNotNull()).select(
-        "station", "datetime", *[nn(m).alias(f"l_{i}") for i, m in enumerate(MEASURES)]
-    )
+    fresh = landed.where(F.col("datetime").isNotNull()).select("station", "datetime", _measure_vector().alias("fresh"))
     pairs = fresh.join(held, ["station", "datetime"])
-    differing: Column = F.lit(0)
-    for i in range(len(MEASURES)):
-        differing = differing + F.when(~F.col(f"l_{i}").eqNullSafe(F.col(f"o_{i}")), 1).otherwise(0)
-    return pairs.select("station", "datetime", differing.cast("int").alias("differing_measures"))
+    return pairs.select("station", "datetime", differing_count("fresh", "held").cast("int").alias("differing_measures"))
 
 
 def feed_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
