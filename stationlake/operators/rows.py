@@ -53,9 +53,11 @@ def distinct_rows(df: DataFrame, keep: Sequence[str | Column], keys: Sequence[st
     ``keep`` may hold derived columns; they are computed before the shuffle, so
     only they and the fingerprint travel. ``keys`` are columns of ``keep`` that
     spread the shuffle (for example a station code); the fingerprint already
-    separates different rows.
+    separates different rows. A table that already stores the fingerprint
+    (``_fp_hi``, ``_fp_lo``, as the warehouse table does) is used as it is, so
+    the scan reads only the columns in ``keep``.
     """
-    fp = with_fingerprint(df)
+    fp = df if FP_HI in df.columns and FP_LO in df.columns else with_fingerprint(df)
     projected = fp.select(*keep, FP_HI, FP_LO)
     return projected.dropDuplicates([*keys, FP_HI, FP_LO]).drop(FP_HI, FP_LO)
 

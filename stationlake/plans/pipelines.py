@@ -65,10 +65,17 @@ def profile_month(rows: DataFrame, preview_rows: int = 5) -> MonthProfile:
 
 def weather_backfill_pipeline(spark: SparkSession, lake: str, year: int, month: int,
                               table: str = "staging.weather_data_history", zone: str = AMSTERDAM) -> DataFrame:
-    """Load one month of the lake into the warehouse, replacing the local dates it covers."""
+    """Load one UTC month of the lake into the warehouse.
+
+    Every local date the month touches is rebuilt whole from the lake (a local
+    date spans two UTC days, so its edges can lie in the neighbouring months)
+    and only those date partitions are replaced; other dates keep their rows.
+    """
+    from stationlake.streaming.landing import rebuild_dates
+
     rows = lake_source.read_lake(spark, lake, year, month).select(*tables.TABLE_SCHEMAS["observations"].fieldNames())
-    loaded = warehouse.warehouse_rows(feed.conform(rows), zone)
-    writers.overwrite_table_partitions(loaded, table, ["date"])
+    touched = warehouse.warehouse_rows(rows, zone).select("date").where(F.col("date").isNotNull()).distinct()
+    rebuild_dates(spark, lake, [r["date"] for r in touched.collect()], table, zone)
     return spark.table(table)
 
 

@@ -313,11 +313,16 @@ def trips_out_of_file_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_of_file_month(typed(spark, data_dir))
 
 
-def count_on_day(trips: DataFrame, day: str = "2019-09-18") -> DataFrame:
+def trips_on_day(trips: DataFrame, day: str = "2019-09-18") -> DataFrame:
+    """Trips picked up at or after ``day`` 00:00:00 and before the next day, zone-less."""
     start = F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
     end = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
     p = F.col("lpep_pickup_datetime")
-    return trips.where((p >= start) & (p < end)).agg(F.count(F.lit(1)).alias("trips"))
+    return trips.where((p >= start) & (p < end))
+
+
+def count_on_day(trips: DataFrame, day: str = "2019-09-18") -> DataFrame:
+    return trips_on_day(trips, day).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def trip_count_on_day(spark: SparkSession, data_dir: str, day: str = "2019-09-18") -> DataFrame:
@@ -445,6 +450,14 @@ def trip_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- loads and publications ----------------------------------------------------------------
 
 
+def typed_from_csv(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Monthly trip CSV files read as text by header and typed strictly: ``(typed rows, rejected rows)``."""
+    from stationlake.sources.csv import read_csv_text
+
+    raw = read_csv_text(spark, paths)
+    return parse_trips(raw), rejected_trips(raw)
+
+
 def output_root(spark: SparkSession) -> str:
     """Default folder for published outputs: ``stationlake`` under the shared folder."""
     return f"{shared_dir(spark)}/stationlake"

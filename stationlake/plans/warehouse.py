@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.time import AMSTERDAM, local_date, local_hour, local_minute, obs_time
+from stationlake.operators.rows import FP_HI, with_fingerprint
 
 WAREHOUSE_TABLE = "weather_data"
 
@@ -41,9 +42,15 @@ ORDER BY date DESC NULLS LAST
 
 
 def warehouse_rows(observations: DataFrame, zone: str = AMSTERDAM) -> DataFrame:
-    """Lake rows plus ``obs_time`` and local ``date``, ``hour`` and ``minute``."""
+    """Lake rows plus ``obs_time``, local ``date``, ``hour`` and ``minute``, and the row fingerprint.
+
+    The fingerprint (``_fp_hi``, ``_fp_lo``) is computed once over the
+    observation columns at load time; jobs that count exact repeats once then
+    read it instead of every column.
+    """
     t = obs_time()
-    return observations.withColumn("obs_time", t).withColumns(
+    base = observations if FP_HI in observations.columns else with_fingerprint(observations)
+    return base.withColumn("obs_time", t).withColumns(
         {
             "date": local_date("obs_time", zone),
             "hour": local_hour("obs_time", zone),

@@ -42,6 +42,11 @@ def lake_schema() -> StructType:
     return StructType(OBSERVATION_SCHEMA.fields + [StructField(p, IntegerType()) for p in LAKE_PARTITIONS])
 
 
+def slice_of(run_time) -> dict:
+    """The lake slice selectors (UTC year, month, day, hour) of a scheduled run's logical time."""
+    return {"year": run_time.year, "month": run_time.month, "day": run_time.day, "hour": run_time.hour}
+
+
 def positional_glob(root: str, year: int | None = None, month: int | None = None, day: int | None = None,
                     hour: int | None = None, minute: int | None = None, dataset: str = DATASET,
                     version: str = VERSION, file_name: str = "weather_data.parquet") -> str:

@@ -183,3 +183,55 @@ def test_weather_views_pipeline_over_lake_slice(spark):
     )
     assert spark.table(result.table).count() == want.count()
     assert spark.table(result.sunlight_view).count() >= 1
+
+
+def test_warehouse_fingerprint_lets_distinct_row_jobs_prune_columns(spark):
+    data_dir = f"{data_root()}/odd"
+    from stationlake.plans.warehouse import warehouse_rows
+
+    observations = tables.observations(spark, data_dir)
+    writers.replace_table(warehouse_rows(observations), "fp_wh.weather_data")
+    stored = spark.table("fp_wh.weather_data")
+    assert_same_rows(weather.daily_summary(stored).collect(), weather.daily_summary(observations).collect())
+    read = [line for line in plan_text(weather.daily_summary(stored)).splitlines() if "ReadSchema" in line]
+    assert read and "gffs" not in read[0] and "_fp_hi" in read[0]
+
+
+def test_typed_csv_scan_quarantines_bad_text(spark):
+    from stationlake.plans import trips as trip_plans
+    from stationlake.sources.schemas import TRIP_COLUMNS
+
+    folder = tempfile.mkdtemp(prefix="typed-csv-")
+    good = ["2", "2019-09-18 08:00:00", "2019-09-18 08:10:00", "N", "1", "74", "75", "1", "1.5", "7.0", "0.5",
+            "0.5", "1.0", "0.0", "", "0.3", "9.3", "1", "1", ""]
+    bad = list(good)
+    bad[7] = "1.5"  # a fractional passenger count
+    path = os.path.join(folder, "green_tripdata_2019-09.csv.gz")
+    _write_gz_csv(path, ",".join(TRIP_COLUMNS) + "\n" + ",".join(good) + "\n" + ",".join(bad) + "\n")
+    typed, rejected = trip_plans.typed_from_csv(spark, [path])
+    rows = typed.collect()
+    assert len(rows) == 1 and rows[0]["passenger_count"] == 1 and rows[0]["source_file"] == "green_tripdata_2019-09.csv.gz"
+    assert [r["failed_column"] for r in rejected.collect()] == ["passenger_count"]
+
+
+def test_backfill_and_analysis_pipelines(spark):
+    data_dir = f"{data_root()}/sf0.01"
+    lake_root = tempfile.mkdtemp(prefix="backfill-lake-")
+    feed.land(tables.observations(spark, data_dir), lake_root)
+    first = pipelines.weather_backfill_pipeline(spark, lake_root, 2024, 4, table="pipe.history").count()
+    again = pipelines.weather_backfill_pipeline(spark, lake_root, 2024, 4, table="pipe.history").count()
+    from stationlake.plans.warehouse import warehouse_rows
+
+    landed = tables.observations(spark, data_dir).where(F.col("datetime").isNotNull())
+    in_april = landed.where((F.col("datetime") >= "2024-04-01 00:00:00") & (F.col("datetime") < "2024-05-01 00:00:00"))
+    dates = warehouse_rows(in_april).select("date").distinct()
+    expected = warehouse_rows(landed).join(dates, "date", "left_semi").count()
+    assert first == again == expected
+    profile = pipelines.profile_month(lake.read_lake(spark, lake_root, 2024, 4))
+    assert profile.row_count == in_april.count() and len(profile.preview) == 5
+    answers = pipelines.taxi_analysis_pipeline(spark, data_dir, table="pipe.green_tripdata")
+    from stationlake.plans import trips as trip_plans
+
+    assert answers.trips_on_day == trip_plans.trip_count_on_day(spark, data_dir).first()["trips"] - trip_plans.count_on_day(
+        trip_plans.typed(spark, data_dir).where(F.col("source_file") != "green_tripdata_2019-09.csv.gz")).first()["trips"]
+    assert lake.slice_of(dt.datetime(2024, 4, 5, 8, 30)) == {"year": 2024, "month": 4, "day": 5, "hour": 8}
