@@ -335,14 +335,16 @@ def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_hour_mean(observations: DataFrame, window_micros: int = HOUR_MICROS) -> DataFrame:
     rows = timed_distinct(observations, [measure("ta").alias("ta")])
-    per_time = rows.groupBy("station", "obs_time").agg(
+    placed = with_lookback_copies(rows, "obs_time", window_micros)
+    # One shuffle by (station, day bucket) serves both the per-time sums and the window.
+    clustered = placed.repartition("station", BUCKET)
+    per_time = clustered.groupBy("station", BUCKET, CONTEXT, ORDER_KEY, "obs_time").agg(
         F.sum("ta").alias("_sum"), F.count("ta").alias("_n")
     )
-    placed = with_lookback_copies(per_time, "obs_time", window_micros)
     frame = (
         Window.partitionBy("station", BUCKET).orderBy(ORDER_KEY).rangeBetween(-window_micros + 1, 0)
     )
-    rolled = placed.withColumns(
+    rolled = per_time.withColumns(
         {"_wsum": F.sum("_sum").over(frame), "values": F.sum("_n").over(frame)}
     ).where(~F.col(CONTEXT))
     return rolled.select(

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 import random
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from stationlake.operators.rows import distinct_rows
