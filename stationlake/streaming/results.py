@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.session import shared_dir
 
 
+# Bumped whenever a stream's aggregation changes, so old state is never resumed by new code.
+STATE_VERSION = "v1"
+
+
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
-    """Stable folder for a stream's checkpoint and result, keyed by job name and source path."""
+    """Stable folder for a stream's checkpoint and result, keyed by job name, state version and source path."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/stationlake/streams/{name}/{digest}"
+    return f"{shared_dir(spark)}/stationlake/streams/{name}/{STATE_VERSION}/{digest}"
 
 
 def run_to_result(aggregated: DataFrame, result_path: str, checkpoint: str, name: str) -> None:
