@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.parsing import parse_choice, parse_decimal, parse_integer, parse_timestamp
@@ -19,7 +19,7 @@ from stationlake.functions.payments import payment_type_description, register_pa
 from stationlake.operators.lookup import lookup_join
 from stationlake.operators.ranking import global_top_k, top_k_per_group
 from stationlake.operators.regression import two_feature_fit
-from stationlake.operators.rows import distinct_rows, keep_rows
+from stationlake.operators.rows import FP_HI, FP_LO, keep_rows, with_fingerprint
 from stationlake.session import shared_dir
 from stationlake.sinks import writers
 from stationlake.sources import tables
@@ -370,14 +370,18 @@ def top_pickup_zones_per_day(spark: SparkSession, data_dir: str, k: int = 5) ->
 
 
 def weekday_hours(trips: DataFrame) -> DataFrame:
-    dated = trips.select(
+    """Trips per (weekday, hour) and the weekday's number of active dates, from one per-date-hour count."""
+    per_date_hour = trips.groupBy(
         pickup_date().alias("d"), F.hour("lpep_pickup_datetime").alias("pickup_hour")
-    ).withColumn("weekday", (F.weekday("d") + 1).cast("int"))
-    counts = dated.groupBy("weekday", "pickup_hour").agg(F.count(F.lit(1)).alias("trips"))
-    days = dated.select("weekday", "d").distinct().groupBy("weekday").agg(F.count(F.lit(1)).alias("days"))
-    return counts.join(days, "weekday").select(
-        "weekday", "pickup_hour", "trips", "days", (F.col("trips") / F.col("days")).alias("avg_trips")
-    )
+    ).agg(F.count(F.lit(1)).alias("n")).withColumn("weekday", (F.weekday("d") + 1).cast("int"))
+    # The per-date-hour table is small (dates x 24); numbering its dates per weekday counts them.
+    by_weekday = Window.partitionBy("weekday")
+    dated = per_date_hour.withColumn(
+        "_date_rank", F.dense_rank().over(by_weekday.orderBy("d"))
+    ).withColumn("days", F.max("_date_rank").over(by_weekday))
+    return dated.groupBy("weekday", "pickup_hour").agg(
+        F.sum("n").cast("long").alias("trips"), F.first("days").cast("long").alias("days")
+    ).select("weekday", "pickup_hour", "trips", "days", (F.col("trips") / F.col("days")).alias("avg_trips"))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,27 +407,21 @@ def fare_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_profile(raw: DataFrame) -> DataFrame:
+    """Per file and column: rows, nulls and distinct non-null texts, in one pass over the raw rows.
+
+    Each row is unpivoted into (file, column, text); counting per distinct text
+    (partially aggregated before the shuffle) gives all three figures at once.
+    """
     present = [c for c in TRIP_COLUMNS if c in raw.columns]
-    totals = raw.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}") for i, c in enumerate(present)],
-    )
-    nulls = totals.select(
-        "source_file", "row_count",
-        F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count")) for i, c in enumerate(present)
-        ])),
-    )
-    values = raw.select(
+    cells = raw.select(
         "source_file",
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in present])),
-    ).where(F.col("value").isNotNull())
-    distinct = values.distinct().groupBy("source_file", "column_name").agg(
-        F.count(F.lit(1)).alias("distinct_values")
     )
-    return nulls.join(distinct, ["source_file", "column_name"], "left").select(
-        "source_file", "column_name", "row_count", "null_count",
-        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+    per_value = cells.groupBy("source_file", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("source_file", "column_name").agg(
+        F.sum("n").cast("long").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.count("value").alias("distinct_values"),
     )
 
 
@@ -433,13 +431,12 @@ def trip_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_report(raw: DataFrame) -> DataFrame:
-    rows = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = distinct_rows(raw, ["source_file"], keys=["source_file"]).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("distinct_rows")
-    )
-    return rows.join(distinct, "source_file").select(
-        "source_file", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows")
-    )
+    """Per file: rows, distinct rows and repeats, from one count per distinct row."""
+    fp = with_fingerprint(raw)
+    per_row = fp.groupBy("source_file", FP_HI, FP_LO).agg(F.count(F.lit(1)).alias("n"))
+    return per_row.groupBy("source_file").agg(
+        F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    ).select("source_file", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
 
 
 def trip_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -266,21 +266,23 @@ def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rainy_days(observations: DataFrame, zone: str = AMSTERDAM, minutes_over: float = 60) -> DataFrame:
+    """Stations per local date whose on-the-hour rain minutes add up to more than ``minutes_over``.
+
+    One chain of aggregates: per (station, date, time) the largest rain minutes
+    of the rows at that time, per (station, date) the sum over on-the-hour
+    times, per date the stations above the threshold. Every date with any row
+    appears, with 0 when no station qualifies.
+    """
     rows = timed(observations).withColumns(
-        {"date": local_date("obs_time", zone), "minute": local_minute("obs_time", zone)}
+        {"date": local_date("obs_time", zone), "_on_hour": local_minute("obs_time", zone) == 0}
     )
-    on_the_hour = (
-        rows.where(F.col("minute") == 0)
-        .groupBy("station", "date", "obs_time")
-        .agg(F.coalesce(F.max(measure("D1H")), F.lit(0.0)).alias("d1h"))
+    per_time = rows.groupBy("station", "date", "obs_time").agg(
+        F.coalesce(F.max(measure("D1H")), F.lit(0.0)).alias("d1h"), F.max("_on_hour").alias("_on_hour")
     )
-    wet = (
-        on_the_hour.groupBy("station", "date").agg(F.sum("d1h").alias("rain_minutes"))
-        .where(F.col("rain_minutes") > minutes_over)
-        .groupBy("date").agg(F.count(F.lit(1)).alias("stations"))
+    per_day = per_time.groupBy("station", "date").agg(
+        F.sum(F.when(F.col("_on_hour"), F.col("d1h")).otherwise(0.0)).alias("rain_minutes")
     )
-    dates = rows.select("date").distinct()
-    return dates.join(wet, "date", "left").select("date", F.coalesce("stations", F.lit(0)).alias("stations"))
+    return per_day.groupBy("date").agg(F.count(F.when(F.col("rain_minutes") > minutes_over, 1)).alias("stations"))
 
 
 def rainy_station_days(spark: SparkSession, data_dir: str, zone: str = AMSTERDAM) -> DataFrame:
@@ -291,37 +293,48 @@ def rainy_station_days(spark: SparkSession, data_dir: str, zone: str = AMSTERDAM
 def spells(observations: DataFrame, step_micros: int = TEN_MINUTES_MICROS) -> DataFrame:
     """Maximal runs of rainy times (``D1H > 0``) spaced exactly one step apart, per station.
 
-    A time starts a spell when the time one step earlier is not rainy (an
-    equi-join on the shifted time). Within each station-day a running maximum
-    carries the latest start forward; a day that opens inside a spell takes the
-    latest start of the station's earlier days from a small per-day table.
+    Rows are bucketed by (station, UTC day) with the previous day's last step
+    copied in as context, in one shuffle. Within a bucket a time starts a spell
+    when the time before it is not the rainy time one step earlier; a running
+    maximum of starts labels each time with its spell, and each bucket collapses
+    to one fragment per spell. Fragments that continue a spell from an earlier
+    day take the latest start of the station's earlier days; from there on only
+    the small fragment table moves.
     """
     d1h = measure("D1H")
+    rows = timed(observations).select("station", "obs_time", F.when(d1h > 0, d1h).alias("d1h"))
+    placed = with_lookback_copies(rows, "obs_time", step_micros).repartition("station", BUCKET)
     rainy = (
-        timed(observations)
-        .groupBy("station", "obs_time")
-        .agg(F.max(F.when(d1h > 0, d1h)).alias("d1h"))
+        placed.groupBy("station", BUCKET, CONTEXT, ORDER_KEY, "obs_time")
+        .agg(F.max("d1h").alias("d1h"))
         .where(F.col("d1h").isNotNull())
     )
-    shifted = rainy.select(
-        "station", F.timestamp_add("MICROSECOND", F.lit(step_micros), "obs_time").alias("obs_time"),
-        F.lit(True).alias("_prev_rainy"),
+    in_bucket = Window.partitionBy("station", BUCKET).orderBy(ORDER_KEY, CONTEXT)
+    previous = F.lag(ORDER_KEY).over(in_bucket)
+    starts = rainy.withColumn(
+        "_start",
+        F.when(~F.col(CONTEXT) & (previous.isNull() | (previous != F.col(ORDER_KEY) - step_micros)), F.col("obs_time")),
+    )
+    running = Window.partitionBy("station", BUCKET).orderBy(ORDER_KEY, CONTEXT).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    labelled = starts.withColumn("_local_start", F.max("_start").over(running)).where(~F.col(CONTEXT))
+    fragments = labelled.groupBy("station", BUCKET, "_local_start").agg(
+        F.min("obs_time").alias("_first"),
+        F.max("obs_time").alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        F.max("d1h").alias("_max"),
     )
-    flagged = rainy.join(shifted, ["station", "obs_time"], "left").withColumn(
-        "_start", F.when(F.col("_prev_rainy").isNull(), F.col("obs_time"))
-    ).withColumn("_day", F.col("obs_time").cast("date"))
-    in_day = Window.partitionBy("station", "_day").orderBy("obs_time").rowsBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn("_local_start", F.max("_start").over(in_day))
-    day_starts = flagged.groupBy("station", "_day").agg(F.max("_start").alias("_day_start"))
-    earlier = Window.partitionBy("station").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = day_starts.withColumn("_carry", F.max("_day_start").over(earlier)).select("station", "_day", "_carry")
-    spelled = flagged.join(carry, ["station", "_day"]).withColumn(
-        "spell_start", F.coalesce("_local_start", "_carry")
+    # Latest start on any earlier day of the station; fragments are few, so this window is small.
+    day_number = F.datediff(F.col(BUCKET), F.lit("1970-01-01").cast("date"))
+    earlier = Window.partitionBy("station").orderBy(day_number).rangeBetween(Window.unboundedPreceding, -1)
+    resolved = fragments.withColumn(
+        "spell_start", F.coalesce("_local_start", F.max("_local_start").over(earlier))
     )
-    return spelled.groupBy("station", "spell_start").agg(
-        F.max("obs_time").alias("spell_end"),
-        F.count(F.lit(1)).alias("snapshots"),
-        F.max("d1h").alias("max_d1h"),
+    return resolved.groupBy("station", "spell_start").agg(
+        F.max("_last").alias("spell_end"),
+        F.sum("_n").cast("long").alias("snapshots"),
+        F.max("_max").alias("max_d1h"),
     )
 
 
