@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from stationlake.sources.schemas import MEASURES, STATION_COLUMNS
 
 
-def _present(col: str, names: Sequence[str]) -> bool:
-    return col in names
-
-
 def malformed(df: DataFrame, measures: Sequence[str] = MEASURES,
               station_columns: Sequence[str] = STATION_COLUMNS) -> Column:
     """True when a variable's outer length differs from the station axis or an inner length from the time axis.
@@ -30,11 +26,11 @@ def malformed(df: DataFrame, measures: Sequence[str] = MEASURES,
     n_time = F.size("time")
     checks: list[Column] = []
     for name in station_columns:
-        if _present(name, df.columns):
+        if name in df.columns:
             c = F.col(name)
             checks.append(c.isNotNull() & (F.size(c) != n_station))
     for name in measures:
-        if _present(name, df.columns):
+        if name in df.columns:
             c = F.col(f"`{name}`")
             checks.append(
                 c.isNotNull()
@@ -52,28 +48,40 @@ def grid_cells(df: DataFrame, carry: Sequence[str] = ("filename", "created"),
                nan_as_null: bool = True) -> DataFrame:
     """One row per (file, station index, time index) with the station's columns and every measure.
 
-    ``station`` and ``time`` become scalars; measures missing at an index
-    become null, and NaN becomes null when ``nan_as_null``.
+    The station axis, the per-station columns and the measures' outer lists are
+    zipped first, so each exploded station row carries only its own values (a
+    file's full arrays are never copied once per station). ``station`` and
+    ``time`` become scalars; measures missing at an index become null, and NaN
+    becomes null when ``nan_as_null``.
     """
     present_station_cols = [c for c in station_columns if c in df.columns]
-    stations = df.select(
-        *carry, *[c for c in ("iso_dataset",) if c in df.columns and c not in carry],
-        F.col("time").alias("_times"),
-        *[F.col(f"`{m}`") for m in measures],
-        F.posexplode("station").alias("_si", "station"),
-        *[F.col(c).alias(f"_arr_{c}") for c in present_station_cols],
+    present_measures = [m for m in measures if m in df.columns]
+    extra = [c for c in ("iso_dataset",) if c in df.columns and c not in carry]
+    types = dict(df.dtypes)
+
+    def listed(name: str) -> Column:
+        # arrays_zip gives null when any input is null; an absent variable becomes an empty list instead.
+        return F.coalesce(F.col(f"`{name}`"), F.array().cast(types[name])).alias(name)
+
+    zipped = F.arrays_zip(
+        F.col("station"), *[listed(c) for c in present_station_cols], *[listed(m) for m in present_measures]
     )
-    stations = stations.select(
-        "*", F.posexplode("_times").alias("_ti", "_time_value")
+    stations = df.select(
+        *carry, *extra, F.col("time").alias("_times"), F.size("station").alias("_n_station"),
+        F.posexplode(zipped).alias("_si", "_s"),
     )
+    cells = stations.select("*", F.posexplode("_times").alias("_ti", "_time_value"))
     measure_cols = []
     for m in measures:
-        cell = F.try_element_at(F.try_element_at(F.col(f"`{m}`"), F.col("_si") + 1), F.col("_ti") + 1)
-        if nan_as_null:
-            cell = F.when(~F.isnan(cell), cell)
+        if m in present_measures:
+            cell = F.try_element_at(F.col("_s").getField(m), F.col("_ti") + 1)
+            if nan_as_null:
+                cell = F.when(~F.isnan(cell), cell)
+        else:
+            cell = F.lit(None).cast("double")
         measure_cols.append(cell.alias(m))
-    station_vals = [F.try_element_at(F.col(f"_arr_{c}"), F.col("_si") + 1).alias(c) for c in present_station_cols]
-    extra = [c for c in ("iso_dataset",) if c in df.columns and c not in carry]
-    return stations.select(
-        *carry, *extra, "_si", "_ti", "station", F.col("_time_value").alias("time"), *station_vals, *measure_cols
+    station_vals = [F.col("_s").getField(c).alias(c) for c in present_station_cols]
+    return cells.where(F.col("_si") < F.col("_n_station")).select(
+        *carry, *extra, "_si", "_ti", F.col("_s.station").alias("station"), F.col("_time_value").alias("time"),
+        *station_vals, *measure_cols,
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.time import epoch_micros, micros_between
@@ -71,7 +71,3 @@ def network_grid(times: DataFrame, key_cols: Sequence[str], time_col: str) -> Da
         .select(*key_cols, F.col("_net_time").alias(time_col))
     )
 
-
-def day_of(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("date")

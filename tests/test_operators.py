@@ -161,3 +161,20 @@ def test_newest_file_is_by_creation_time(spark):
         [("X_202401010000.nc", t(5)), ("X_202401010010.nc", t(3))], "filename string, created timestamp_ntz"
     )
     assert feed.newest_files(df).first()["filename"] == "X_202401010000.nc"
+
+
+def test_grid_cells_and_malformed_flags(spark):
+    from stationlake.operators.grid import grid_cells, malformed
+    from stationlake.sources.schemas import SNAPSHOT_GRID_SCHEMA
+
+    names = SNAPSHOT_GRID_SCHEMA.fieldNames()
+    good = {"filename": "X_202404050810.nc", "created": t(8, 12, day=5), "station": ["a", "b"],
+            "time": [1, 2], "D1H": [[1.0, 2.0], [NAN, 4.0]], "ta": None, "stationname": ["A", None]}
+    short = dict(good, filename="X_202404050820.nc", ta=[[1.0, 1.0]])
+    ragged = dict(good, filename="X_202404050830.nc", D1H=[[1.0], [2.0, 3.0]])
+    df = spark.createDataFrame([tuple(g.get(n) for n in names) for g in (good, short, ragged)], SNAPSHOT_GRID_SCHEMA)
+    flags = {r["filename"]: r["bad"] for r in df.select("filename", malformed(df).alias("bad")).collect()}
+    assert flags == {"X_202404050810.nc": False, "X_202404050820.nc": True, "X_202404050830.nc": True}
+    cells = grid_cells(df.where(F.col("filename") == "X_202404050810.nc"))
+    got = sorted((r["station"], r["time"], r["D1H"], r["ta"], r["stationname"]) for r in cells.collect())
+    assert got == [("a", 1, 1.0, None, "A"), ("a", 2, 2.0, None, "A"), ("b", 1, None, None, None), ("b", 2, 4.0, None, None)]
