@@ -16,30 +16,31 @@ from pyspark.sql import functions as F
 from stationlake.sources.schemas import MEASURES, STATION_COLUMNS
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def malformed(df: DataFrame, measures: Sequence[str] = MEASURES,
               station_columns: Sequence[str] = STATION_COLUMNS) -> Column:
     """True when a variable's outer length differs from the station axis or an inner length from the time axis.
 
-    A variable that is null as a whole is absent, not malformed.
+    A variable that is null as a whole is absent, not malformed. The check is
+    written as one SQL expression: for wide grids that is far cheaper to build
+    than one column object per variable.
     """
-    n_station = F.size("station")
-    n_time = F.size("time")
-    checks: list[Column] = []
+    checks = []
     for name in station_columns:
         if name in df.columns:
-            c = F.col(name)
-            checks.append(c.isNotNull() & (F.size(c) != n_station))
+            q = _quoted(name)
+            checks.append(f"coalesce({q} IS NOT NULL AND size({q}) != size(station), false)")
     for name in measures:
         if name in df.columns:
-            c = F.col(f"`{name}`")
+            q = _quoted(name)
             checks.append(
-                c.isNotNull()
-                & ((F.size(c) != n_station) | F.exists(c, lambda inner: F.coalesce(F.size(inner), F.lit(-1)) != n_time))
+                f"coalesce({q} IS NOT NULL AND (size({q}) != size(station) OR "
+                f"exists({q}, x -> coalesce(size(x), -1) != size(time))), false)"
             )
-    out = F.lit(False)
-    for chk in checks:
-        out = out | F.coalesce(chk, F.lit(False))
-    return out
+    return F.expr(" OR ".join(checks) if checks else "false")
 
 
 def grid_cells(df: DataFrame, carry: Sequence[str] = ("filename", "created"),
@@ -58,30 +59,28 @@ def grid_cells(df: DataFrame, carry: Sequence[str] = ("filename", "created"),
     present_measures = [m for m in measures if m in df.columns]
     extra = [c for c in ("iso_dataset",) if c in df.columns and c not in carry]
     types = dict(df.dtypes)
-
-    def listed(name: str) -> Column:
-        # arrays_zip gives null when any input is null; an absent variable becomes an empty list instead.
-        return F.coalesce(F.col(f"`{name}`"), F.array().cast(types[name])).alias(name)
-
-    zipped = F.arrays_zip(
-        F.col("station"), *[listed(c) for c in present_station_cols], *[listed(m) for m in present_measures]
+    listed = [*present_station_cols, *present_measures]
+    # arrays_zip gives null when any input is null; an absent variable becomes an empty list instead.
+    filled = df.selectExpr(
+        *[_quoted(c) for c in (*carry, *extra)], "station", "time",
+        *[f"coalesce({_quoted(c)}, CAST(array() AS {types[c]})) AS {_quoted(c)}" for c in listed],
     )
-    stations = df.select(
+    zipped = F.expr("arrays_zip(station, " + ", ".join(_quoted(c) for c in listed) + ")")
+    stations = filled.select(
         *carry, *extra, F.col("time").alias("_times"), F.size("station").alias("_n_station"),
         F.posexplode(zipped).alias("_si", "_s"),
     )
     cells = stations.select("*", F.posexplode("_times").alias("_ti", "_time_value"))
-    measure_cols = []
+    cell_sql = []
     for m in measures:
         if m in present_measures:
-            cell = F.try_element_at(F.col("_s").getField(m), F.col("_ti") + 1)
-            if nan_as_null:
-                cell = F.when(~F.isnan(cell), cell)
+            value = f"try_element_at(_s.{_quoted(m)}, _ti + 1)"
+            cell_sql.append(f"CASE WHEN isnan({value}) THEN NULL ELSE {value} END" if nan_as_null else value)
         else:
-            cell = F.lit(None).cast("double")
-        measure_cols.append(cell.alias(m))
-    station_vals = [F.col("_s").getField(c).alias(c) for c in present_station_cols]
-    return cells.where(F.col("_si") < F.col("_n_station")).select(
-        *carry, *extra, "_si", "_ti", F.col("_s.station").alias("station"), F.col("_time_value").alias("time"),
-        *station_vals, *measure_cols,
+            cell_sql.append("CAST(NULL AS DOUBLE)")
+    station_sql = [f"_s.{_quoted(c)} AS {_quoted(c)}" for c in present_station_cols]
+    keep = [_quoted(c) for c in (*carry, *extra)]
+    return cells.where(F.col("_si") < F.col("_n_station")).selectExpr(
+        *keep, "_si", "_ti", "_s.station AS station", "_time_value AS time", *station_sql,
+        *[f"{sql} AS {_quoted(m)}" for sql, m in zip(cell_sql, measures)],
     )
