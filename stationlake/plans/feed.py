@@ -48,6 +48,11 @@ def newest_files(files: DataFrame, k: int = 1) -> DataFrame:
     return files.orderBy(F.col("created").desc(), F.col("filename").desc()).limit(k)
 
 
+def latest_feed_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recently created feed file, with its parsed snapshot time and lake key."""
+    return newest_files(manifest(tables.feed_files(spark, data_dir)), 1)
+
+
 def arrival_delay(files: DataFrame, late_minutes: float = 60.0) -> DataFrame:
     rows = manifest(files).where(F.col("file_time").isNotNull())
     delay = micros_between("file_time", "created") / 60_000_000.0

@@ -134,3 +134,30 @@ WHERE l.datetime IS NOT NULL
 """
 
 WEATHER_FEED_LAKE_SQL = f"WITH {LANDED} SELECT * FROM landed WHERE datetime IS NOT NULL"
+
+LATEST_FEED_FILE_SQL = f"""
+WITH m AS (SELECT *, split_part(split_part(filename, '_', -1), '.', 1) AS tok FROM feed_files),
+t AS (SELECT *, {_FILE_TIME} AS file_time FROM m)
+SELECT filename, size, created, last_modified, tok AS token, file_time,
+       strftime(file_time, '%Y/%m/%d/%H/%M') AS lake_key
+FROM t ORDER BY created DESC, filename DESC LIMIT 1
+"""
+
+INCREMENTAL_LOAD_SQL = f"""
+WITH {LANDED},
+l AS (SELECT *, datetime AS obs_time, (datetime AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Amsterdam' AS lt
+      FROM landed WHERE datetime IS NOT NULL)
+SELECT * EXCLUDE (lt), CAST(lt AS DATE) AS date, CAST(hour(lt) AS INTEGER) AS hour,
+       CAST(minute(lt) AS INTEGER) AS minute
+FROM l
+"""
+
+
+def _all_cells_select() -> str:
+    return _landed_select()
+
+
+GRID_TO_ROWS_SQL = f"""
+SELECT {_all_cells_select()}
+FROM snapshot_grids, range(1, len(station) + 1) s(si), range(1, len(time) + 1) t(ti)
+"""

@@ -112,3 +112,63 @@ def taxi_analysis_pipeline(spark: SparkSession, data_dir: str, day: str = "2019-
     count = trips.count_on_day(loaded, day).first()["trips"]
     longest = trips.longest_trip(loaded).first()
     return TaxiAnswers(table, count, None if longest is None else longest["lpep_pickup_date"])
+
+
+# --- jobs over the stored tables ------------------------------------------------------------
+
+OBSERVATION_COLUMNS = tables.TABLE_SCHEMAS["observations"].fieldNames()
+WAREHOUSE_COLUMNS = [*OBSERVATION_COLUMNS, "obs_time", "date", "hour", "minute"]
+
+
+def observation_lake_path(spark: SparkSession, data_dir: str) -> str:
+    import hashlib
+
+    digest = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:16]
+    return f"{shared_dir(spark)}/stationlake/lake/observations/{digest}"
+
+
+def warehouse_overwrite(spark: SparkSession, data_dir: str, table: str = "staging.weather_data") -> DataFrame:
+    """Replace the warehouse table with the observation rows and their local calendar columns; read it back."""
+    writers.replace_table(warehouse.warehouse_rows(tables.observations(spark, data_dir)), table)
+    return spark.table(table).select(*WAREHOUSE_COLUMNS)
+
+
+def lake_month_scan(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 4) -> DataFrame:
+    """File the observation rows in the partitioned lake, then read every snapshot of one UTC month."""
+    lake = observation_lake_path(spark, data_dir)
+    feed.land(tables.observations(spark, data_dir), lake)
+    return lake_source.read_lake(spark, lake, year, month).select(*OBSERVATION_COLUMNS)
+
+
+def weather_views_job(spark: SparkSession, data_dir: str, table: str = "staging.weather_data_slice") -> DataFrame:
+    """Land the feed, load the newest landed hour into the warehouse table and publish both views.
+
+    Returns the sunlight view; the rain view is published beside it.
+    """
+    lake = feed_lake_path(spark, data_dir)
+    feed.weather_feed_lake(spark, data_dir, lake)
+    newest = spark.read.schema(lake_source.lake_schema()).parquet(lake).agg(
+        F.max(F.struct(*lake_source.LAKE_PARTITIONS)).alias("k")
+    ).first()["k"]
+    if newest is None:
+        return warehouse.daily_max_sunlight(tables.observations(spark, data_dir).limit(0))
+    views = weather_views_pipeline(spark, lake, newest["p_year"], newest["p_month"], newest["p_day"],
+                                   newest["p_hour"], table=table)
+    return spark.table(views.sunlight_view)
+
+
+def weather_backfill_job(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 4,
+                         table: str = "staging.weather_data_history") -> DataFrame:
+    """File the observation rows in the lake, then backfill one UTC month into the warehouse history table."""
+    lake = observation_lake_path(spark, data_dir)
+    feed.land(tables.observations(spark, data_dir), lake)
+    return weather_backfill_pipeline(spark, lake, year, month, table).select(*WAREHOUSE_COLUMNS)
+
+
+def taxi_analysis_job(spark: SparkSession, data_dir: str, day: str = "2019-09-18") -> DataFrame:
+    """Load the typed month into its table and answer both questions as one row."""
+    answers = taxi_analysis_pipeline(spark, data_dir, day)
+    return spark.createDataFrame(
+        [(answers.table, answers.trips_on_day, answers.longest_trip_day)],
+        "table string, trips_on_day bigint, longest_trip_day date",
+    )

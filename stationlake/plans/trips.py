@@ -142,6 +142,26 @@ def with_zone(trips: DataFrame, zone_table: DataFrame, id_col: str, prefix: str
 # --- scans ----------------------------------------------------------------------------
 
 
+def valid_trips_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trips with passengers and distance, from all files."""
+    return valid(spark, data_dir)
+
+
+def trips_picked_up_on_day(spark: SparkSession, data_dir: str, day: str = "2019-09-18") -> DataFrame:
+    """Typed trips picked up on one calendar day (zone-less), repeats kept."""
+    return trips_on_day(typed(spark, data_dir), day)
+
+
+def normalized_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trips with column names lower-cased and blanks turned into underscores."""
+    return lower_names(typed(spark, data_dir), blanks_to_underscores=True)
+
+
+def quarter_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of the last quarter's three monthly files, stacked by column name (repeats kept)."""
+    return union_months(month_frames(tables.trip_records(spark, data_dir), QUARTER_FILES))
+
+
 def trips_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trip rows typed with the declared schema; rows that do not fit are left out."""
     return typed(spark, data_dir)
@@ -447,11 +467,14 @@ def trip_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- loads and publications ----------------------------------------------------------------
 
 
-def typed_from_csv(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Monthly trip CSV files read as text by header and typed strictly: ``(typed rows, rejected rows)``."""
+def typed_from_csv(spark: SparkSession, paths: Sequence[str], name_level: int = -1) -> tuple[DataFrame, DataFrame]:
+    """Monthly trip CSV files read as text by header and typed strictly: ``(typed rows, rejected rows)``.
+
+    ``name_level=-2`` names rows by the folder holding each file.
+    """
     from stationlake.sources.csv import read_csv_text
 
-    raw = read_csv_text(spark, paths)
+    raw = read_csv_text(spark, paths, name_level=name_level)
     return parse_trips(raw), rejected_trips(raw)
 
 

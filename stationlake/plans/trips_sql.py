@@ -253,3 +253,18 @@ TRIP_DAILY_COUNTS_SQL = f"""
 WITH {PARSED}
 SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trips FROM valid GROUP BY 1
 """
+
+VALID_TRIPS_SQL = f"WITH {PARSED} SELECT * FROM valid"
+
+TRIPS_ON_DAY_SQL = f"""
+WITH {PARSED}
+SELECT * FROM typed
+WHERE lpep_pickup_datetime >= TIMESTAMP '2019-09-18 00:00:00' AND lpep_pickup_datetime < TIMESTAMP '2019-09-19 00:00:00'
+"""
+
+NORMALIZED_TRIPS_SQL = f"WITH {PARSED} SELECT source_file, {_LOWER} FROM typed"
+
+QUARTER_RAW_ROWS_SQL = """
+SELECT * FROM trip_records
+WHERE source_file IN ('green_tripdata_2020-10.csv.gz', 'green_tripdata_2020-11.csv.gz', 'green_tripdata_2020-12.csv.gz')
+"""

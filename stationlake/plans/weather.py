@@ -87,7 +87,31 @@ def max_daily_sunlight(spark: SparkSession, data_dir: str, zone: str = AMSTERDAM
     return spark.table(view)
 
 
-# --- profiles --------------------------------------------------------------------------
+# --- row-level selections and profiles -------------------------------------------------------
+
+
+def rainy_observations(spark: SparkSession, data_dir: str, threshold: float = 50) -> DataFrame:
+    """Observation rows with at least ``threshold`` minutes of rain in the last hour (NaN never qualifies)."""
+    d1h = F.col("D1H")
+    return tables.observations(spark, data_dir).where((d1h >= threshold) & ~F.isnan(d1h))
+
+
+def station_flag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation row as (stationname, station, iso_dataset-is-null); repeats kept."""
+    return tables.observations(spark, data_dir).select(
+        "stationname", "station", F.col("iso_dataset").isNull().alias("iso_dataset")
+    )
+
+
+def observation_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of observation rows, repeats included; one row."""
+    return tables.observations(spark, data_dir).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def observation_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first rows in a repeatable order (station, then observation time)."""
+    return timed(tables.observations(spark, data_dir)).orderBy("station", "obs_time", "stationname").limit(rows)
+
 
 
 def station_flags(observations: DataFrame) -> DataFrame:

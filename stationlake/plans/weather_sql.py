@@ -269,3 +269,36 @@ def _null_profile_sql() -> str:
 
 
 OBSERVATION_NULL_PROFILE_SQL = _null_profile_sql()
+
+RAINY_OBSERVATIONS_SQL = "SELECT * FROM observations WHERE D1H >= 50 AND NOT isnan(D1H)"
+
+STATION_FLAG_ROWS_SQL = "SELECT stationname, station, iso_dataset IS NULL AS iso_dataset FROM observations"
+
+OBSERVATION_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM observations"
+
+# Warehouse rows: observations with the observation time and its local calendar columns.
+_WAREHOUSE = """
+wh AS (
+  SELECT *, CAST(lt AS DATE) AS date, CAST(hour(lt) AS INTEGER) AS hour, CAST(minute(lt) AS INTEGER) AS minute
+  FROM (
+    SELECT *, (obs_time AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Amsterdam' AS lt
+    FROM (SELECT *, coalesce(datetime, make_timestamp(CAST(trunc(time / 1000) AS BIGINT))) AS obs_time FROM observations)
+  )
+)"""
+
+WAREHOUSE_OVERWRITE_SQL = f"WITH {_WAREHOUSE} SELECT * EXCLUDE (lt) FROM wh"
+
+LAKE_MONTH_SCAN_SQL = """
+SELECT * FROM observations
+WHERE datetime >= TIMESTAMP '2024-04-01 00:00:00' AND datetime < TIMESTAMP '2024-05-01 00:00:00'
+"""
+
+WEATHER_BACKFILL_SQL = f"""
+WITH {_WAREHOUSE},
+landed AS (SELECT * EXCLUDE (lt) FROM wh WHERE datetime IS NOT NULL),
+touched AS (
+  SELECT DISTINCT date FROM landed
+  WHERE datetime >= TIMESTAMP '2024-04-01 00:00:00' AND datetime < TIMESTAMP '2024-05-01 00:00:00'
+)
+SELECT * FROM landed WHERE date IN (SELECT date FROM touched)
+"""

@@ -3,6 +3,8 @@
 Files with different headers must not share one scan: a multi-file CSV scan
 binds columns by position. Each file is therefore read on its own with its
 header deciding the names, and the per-file frames are stacked by column name.
+Quotes inside quoted fields are escaped by doubling them, and a quoted field
+may span lines.
 Gzip files are not splittable, so each file is one task; many files read in
 parallel.
 """
@@ -38,7 +40,7 @@ def read_csv_text(spark: SparkSession, paths: Sequence[str], source_column: str
     written as a folder per month.
     """
     frames = [
-        spark.read.option("header", True).option("mode", "PERMISSIVE").csv(p)
+        spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(p)
         .withColumn(source_column, _file_name(name_level))
         for p in paths
     ]
@@ -54,7 +56,8 @@ def read_csv_inferred(spark: SparkSession, paths: Sequence[str], source_column:
     type (for example ``int`` and ``double`` give ``double``).
     """
     frames = [
-        spark.read.option("header", True).option("inferSchema", True).csv(p)
+        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        .option("inferSchema", True).csv(p)
         .withColumn(source_column, _file_name(name_level))
         for p in paths
     ]

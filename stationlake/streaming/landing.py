@@ -112,3 +112,31 @@ def load_warehouse(spark: SparkSession, lake: str, table: str, checkpoint: str,
         .start()
     )
     query.awaitTermination()
+
+
+def incremental_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered snapshot grids into the partitioned lake; returns what the lake holds."""
+    from stationlake.sources import tables
+    from stationlake.sources.lake import read_lake
+    from stationlake.streaming.results import stream_home
+
+    source = tables.table_glob(data_dir, "snapshot_grids")
+    home = stream_home(spark, "incremental_landing", source)
+    land_deliveries(spark, source, tables.feed_files(spark, data_dir), f"{home}/lake", f"{home}/checkpoint")
+    return read_lake(spark, f"{home}/lake").select(*OBSERVATION_SCHEMA.fieldNames())
+
+
+def incremental_load(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Stream the grids into the lake and the lake into the warehouse table; returns the table.
+
+    The default table name carries the source's digest, so each source keeps its own history.
+    """
+    from stationlake.sources import tables
+    from stationlake.streaming.results import stream_home
+
+    source = tables.table_glob(data_dir, "snapshot_grids")
+    home = stream_home(spark, "incremental_load", source)
+    table = table or f"staging.weather_data_incremental_{home.rsplit('/', 1)[-1]}"
+    land_deliveries(spark, source, tables.feed_files(spark, data_dir), f"{home}/lake", f"{home}/checkpoint-land")
+    load_warehouse(spark, f"{home}/lake", table, f"{home}/checkpoint-load")
+    return spark.table(table).select(*OBSERVATION_SCHEMA.fieldNames(), "obs_time", "date", "hour", "minute")
