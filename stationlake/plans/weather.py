@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.time import AMSTERDAM, epoch_micros, local_date, local_hour, local_minute, obs_time
 from stationlake.operators.ranking import top_k_per_group
-from stationlake.operators.rows import distinct_rows
+from stationlake.operators.rows import FP_HI, FP_LO, distinct_rows, with_fingerprint
 from stationlake.operators.spatial import nearest_neighbours
 from stationlake.operators.timeline import BUCKET, CONTEXT, ORDER_KEY, network_grid, with_lookback_copies
 from stationlake.plans import warehouse
@@ -109,8 +109,10 @@ def observation_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observation_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """The first rows in a repeatable order (station, then observation time)."""
-    return timed(tables.observations(spark, data_dir)).orderBy("station", "obs_time", "stationname").limit(rows)
+    """The first rows in a repeatable order: station, observation time, then the row fingerprint."""
+    fingerprinted = with_fingerprint(tables.observations(spark, data_dir))
+    ordered = timed(fingerprinted).orderBy("station", "obs_time", FP_HI, FP_LO).limit(rows)
+    return ordered.drop(FP_HI, FP_LO)
 
 
 
