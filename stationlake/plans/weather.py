@@ -320,7 +320,7 @@ def spells(observations: DataFrame, step_micros: int = TEN_MINUTES_MICROS) -> Da
     """Maximal runs of rainy times (``D1H > 0``) spaced exactly one step apart, per station.
 
     Rows are bucketed by (station, UTC day) with the previous day's last step
-    copied in as context, in one shuffle. Within a bucket a time starts a spell
+    copied in as context. Within a bucket a time starts a spell
     when the time before it is not the rainy time one step earlier; a running
     maximum of starts labels each time with its spell, and each bucket collapses
     to one fragment per spell. Fragments that continue a spell from an earlier
@@ -329,7 +329,8 @@ def spells(observations: DataFrame, step_micros: int = TEN_MINUTES_MICROS) -> Da
     """
     d1h = measure("D1H")
     rows = timed(observations).select("station", "obs_time", F.when(d1h > 0, d1h).alias("d1h"))
-    placed = with_lookback_copies(rows, "obs_time", step_micros).repartition("station", BUCKET)
+    placed = with_lookback_copies(rows, "obs_time", step_micros)
+    # Aggregate per time before the window's shuffle: copies of a row collapse map-side.
     rainy = (
         placed.groupBy("station", BUCKET, CONTEXT, ORDER_KEY, "obs_time")
         .agg(F.max("d1h").alias("d1h"))
