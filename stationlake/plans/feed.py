@@ -195,7 +195,9 @@ def with_lake_partitions(rows: DataFrame) -> DataFrame:
 def land(rows: DataFrame, lake: str) -> str:
     """File observation rows in the lake under their snapshot time; landing a snapshot again replaces only it."""
     partitioned = with_lake_partitions(rows.where(F.col("datetime").isNotNull()))
-    clustered = partitioned.repartition(*LAKE_PARTITIONS)
+    # Range partitioning keeps each snapshot in few files; the row id as the last key
+    # lets even a snapshot made of many copies of one row spread over several tasks.
+    clustered = partitioned.repartitionByRange(*LAKE_PARTITIONS, "station", F.monotonically_increasing_id())
     return writers.write_partitions(clustered, lake, LAKE_PARTITIONS)
 
 
