@@ -106,7 +106,7 @@ class TaxiAnswers:
 
 
 def taxi_analysis_pipeline(spark: SparkSession, data_dir: str, day: str = "2019-09-18",
-                           table: str = "dbt.green_tripdata") -> TaxiAnswers:
+                           table: str = "trips.green_tripdata") -> TaxiAnswers:
     """Load one typed month (unfiltered) into a database table and answer the two questions on it."""
     loaded = trips.taxi_month_load(spark, data_dir, table=table)
     count = trips.count_on_day(loaded, day).first()["trips"]

@@ -500,7 +500,7 @@ def month_rows(raw: DataFrame, file: str = MONTH_FILE) -> DataFrame:
     return lower_names(parse_trips(raw.where(F.col("source_file") == file)).drop("source_file"))
 
 
-def taxi_quarter_etl(spark: SparkSession, data_dir: str, table: str = "airflow.green_taxi",
+def taxi_quarter_etl(spark: SparkSession, data_dir: str, table: str = "trips.green_taxi",
                      parquet_target: str | None = None, quarantine_target: str | None = None,
                      jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """Load the last quarter of 2020, keep trips with passengers and distance, and publish them.
@@ -530,7 +530,7 @@ def cleaned_trips_parquet_publish(spark: SparkSession, data_dir: str, target: st
     return spark.read.parquet(target)
 
 
-def taxi_month_load(spark: SparkSession, data_dir: str, table: str = "dbt.green_tripdata",
+def taxi_month_load(spark: SparkSession, data_dir: str, table: str = "trips.green_tripdata",
                     quarantine_target: str | None = None, jdbc_url: str | None = None,
                     jdbc_properties: dict | None = None) -> DataFrame:
     """Load one typed month, unfiltered and lower-cased, into a database table; quarantine rejects."""
@@ -546,7 +546,7 @@ def taxi_month_load(spark: SparkSession, data_dir: str, table: str = "dbt.green_
     return spark.table(table)
 
 
-def trips_database_replace(spark: SparkSession, data_dir: str, table: str = "dbt.green_tripdata_replace",
+def trips_database_replace(spark: SparkSession, data_dir: str, table: str = "trips.green_tripdata_replace",
                            jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """Replace a database table with one typed month and read it back."""
     rows = month_rows(tables.trip_records(spark, data_dir))

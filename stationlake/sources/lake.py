@@ -23,6 +23,7 @@ from stationlake.functions.time import nanos_to_timestamp
 from stationlake.sources.schemas import OBSERVATION_SCHEMA
 
 LAKE_PARTITIONS = ("p_year", "p_month", "p_day", "p_hour", "p_minute")
+# Dataset and version folders of the feed in the positional lake layout.
 DATASET = "Actuele10mindataKNMIstations"
 VERSION = "2"
 

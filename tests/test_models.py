@@ -1,4 +1,4 @@
-"""Predictive jobs on rows built here with a planted signal, judged on held-out rows."""
+"""Predictive jobs on rows built here with a planted signal, scored on held-out rows."""
 
 import datetime as dt
 import random

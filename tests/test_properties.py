@@ -1,4 +1,4 @@
-"""Property tests: Spark results against plain-Python references on generated rows."""
+"""Property tests: Spark results against plain-Python statements of the same rules on generated rows."""
 
 import datetime as dt
 import math
@@ -41,7 +41,7 @@ TEXT = st.text(alphabet="0123456789.-", max_size=6) | st.integers(-40000, 40000)
 
 @SETTINGS
 @given(st.lists(TEXT, min_size=1, max_size=60))
-def test_integer_and_decimal_text_parse_like_the_reference_rules(spark, texts):
+def test_integer_and_decimal_text_follow_the_parsing_rules(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     small, ok_small = parse_integer("s", "smallint")
     dec, ok_dec = parse_decimal("s")

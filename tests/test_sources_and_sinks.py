@@ -139,11 +139,11 @@ def test_jdbc_replace_on_embedded_database(spark):
     url = "jdbc:derby:memory:stationlake_tests;create=true"
     df = spark.createDataFrame([(1, "N", 2.5), (1, "N", 2.5), (2, None, None)], "vendorid tinyint, flag string, d double")
     try:
-        writers.replace_jdbc_table(df, url, "airflow.green_taxi", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+        writers.replace_jdbc_table(df, url, "trips.green_taxi", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
     except Exception as err:
         pytest.skip(f"embedded Derby not loadable: {err}")
-    writers.replace_jdbc_table(df, url, "airflow.green_taxi", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
-    back = spark.read.jdbc(url, "airflow.green_taxi", properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    writers.replace_jdbc_table(df, url, "trips.green_taxi", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    back = spark.read.jdbc(url, "trips.green_taxi", properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
     assert sorted((r[0], r[1], r[2]) for r in back.collect()) == [(1, "N", 2.5), (1, "N", 2.5), (2, None, None)]
     assert [c.lower() for c in back.columns] == ["vendorid", "flag", "d"]
 
