@@ -579,3 +579,24 @@ def trips_zone_enriched(spark: SparkSession, data_dir: str, table: str = "analyt
     ordered = rows.repartitionByRange("lpep_pickup_date", "lpep_pickup_datetime", F.monotonically_increasing_id())
     writers.replace_table(ordered, table, partition_by=["lpep_pickup_date"])
     return spark.table(table).select(*ENRICHED_COLUMNS)
+
+
+def flow_balance(trips: DataFrame) -> DataFrame:
+    """Per zone and date: pickups, drop-offs and the net flow into the zone (drop-offs minus pickups)."""
+    ends = trips.select(
+        F.inline(F.array(
+            F.struct(F.col("PULocationID").alias("zone_id"), pickup_date().alias("d"),
+                     F.lit(1).alias("pickups"), F.lit(0).alias("dropoffs")),
+            F.struct(F.col("DOLocationID").alias("zone_id"), F.col("lpep_dropoff_datetime").cast("date").alias("d"),
+                     F.lit(0).alias("pickups"), F.lit(1).alias("dropoffs")),
+        ))
+    )
+    per_zone = ends.groupBy("zone_id", F.col("d").alias("trip_date")).agg(
+        F.sum("pickups").cast("long").alias("pickups"), F.sum("dropoffs").cast("long").alias("dropoffs")
+    )
+    return per_zone.withColumn("net_inflow", F.col("dropoffs") - F.col("pickups"))
+
+
+def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips' pickups and drop-offs per zone and calendar date, with the net inflow."""
+    return flow_balance(valid(spark, data_dir))

@@ -268,3 +268,14 @@ QUARTER_RAW_ROWS_SQL = """
 SELECT * FROM trip_records
 WHERE source_file IN ('green_tripdata_2020-10.csv.gz', 'green_tripdata_2020-11.csv.gz', 'green_tripdata_2020-12.csv.gz')
 """
+
+ZONE_FLOW_BALANCE_SQL = f"""
+WITH {PARSED},
+ends AS (
+  SELECT PULocationID AS zone_id, CAST(lpep_pickup_datetime AS DATE) AS trip_date, 1 AS p, 0 AS o FROM valid
+  UNION ALL
+  SELECT DOLocationID, CAST(lpep_dropoff_datetime AS DATE), 0, 1 FROM valid
+)
+SELECT zone_id, trip_date, sum(p) AS pickups, sum(o) AS dropoffs, sum(o) - sum(p) AS net_inflow
+FROM ends GROUP BY 1, 2
+"""

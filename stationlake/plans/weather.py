@@ -519,3 +519,22 @@ def nearest_pairs(observations: DataFrame, cell_deg: float = 1.0) -> DataFrame:
 def nearest_station_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's nearest other station and the great-circle distance in km."""
     return nearest_pairs(tables.observations(spark, data_dir))
+
+
+# --- extremes ---------------------------------------------------------------------------------
+
+
+def gust_extremes(observations: DataFrame, zone: str = AMSTERDAM) -> DataFrame:
+    """Per station and local month: the strongest gust and the first time it was reported."""
+    rows = timed_distinct(observations, [measure("fx").alias("fx")], zone).where(F.col("fx").isNotNull())
+    month = F.format_string("%04d-%02d", F.year("date"), F.month("date"))
+    # Largest gust first; among equal gusts the earliest time wins.
+    best = F.max(F.struct(F.col("fx"), (-epoch_micros("obs_time")).alias("_t"), F.col("obs_time")))
+    return rows.groupBy("station", month.alias("month")).agg(best.alias("_b"), F.count(F.lit(1)).alias("observations")).select(
+        "station", "month", F.col("_b.fx").alias("fx_max"), F.col("_b.obs_time").alias("fx_max_time"), "observations"
+    )
+
+
+def station_gust_extremes(spark: SparkSession, data_dir: str, zone: str = AMSTERDAM) -> DataFrame:
+    """The strongest gust per station and local month, with when it was first reported."""
+    return gust_extremes(tables.observations(spark, data_dir), zone)

@@ -302,3 +302,13 @@ touched AS (
 )
 SELECT * FROM landed WHERE date IN (SELECT date FROM touched)
 """
+
+STATION_GUST_EXTREMES_SQL = f"""
+WITH {_DISTINCT_TIMED},
+g AS (SELECT station, strftime(CAST(lt AS DATE), '%Y-%m') AS month, {_nn('fx')} AS fx, obs_time FROM d),
+m AS (SELECT station, month, max(fx) AS fx_max, count(*) AS observations FROM g WHERE fx IS NOT NULL GROUP BY 1, 2)
+SELECT m.station, m.month, m.fx_max,
+       (SELECT min(obs_time) FROM g WHERE g.station = m.station AND g.month = m.month AND g.fx = m.fx_max) AS fx_max_time,
+       m.observations
+FROM m
+"""

@@ -14,6 +14,7 @@ CASES = [
     (feed.snapshot_redeliveries, sql.SNAPSHOT_REDELIVERIES_SQL),
     (feed.weather_feed_landing, sql.WEATHER_FEED_LANDING_SQL),
     (feed.feed_lake_reconciliation, sql.FEED_LAKE_RECONCILIATION_SQL),
+    (feed.latest_feed_file, sql.LATEST_FEED_FILE_SQL),
 ]
 
 

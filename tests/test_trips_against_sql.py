@@ -32,6 +32,11 @@ CASES = [
     (trips.taxi_month_load, sql.TAXI_MONTH_LOAD_SQL),
     (trips.trips_database_replace, sql.TRIPS_DATABASE_REPLACE_SQL),
     (trips.trips_zone_enriched, sql.TRIPS_ZONE_ENRICHED_SQL),
+    (trips.zone_flow_balance, sql.ZONE_FLOW_BALANCE_SQL),
+    (trips.valid_trips_scan, sql.VALID_TRIPS_SQL),
+    (trips.trips_picked_up_on_day, sql.TRIPS_ON_DAY_SQL),
+    (trips.normalized_trips, sql.NORMALIZED_TRIPS_SQL),
+    (trips.quarter_raw_rows, sql.QUARTER_RAW_ROWS_SQL),
 ]
 
 

@@ -29,6 +29,10 @@ CASES = [
     (weather.measurement_range_check, sql.MEASUREMENT_RANGE_CHECK_SQL, False),
     (weather.nearest_station_pairs, sql.NEAREST_STATION_PAIRS_SQL, False),
     (weather.observation_null_profile, sql.OBSERVATION_NULL_PROFILE_SQL, False),
+    (weather.station_gust_extremes, sql.STATION_GUST_EXTREMES_SQL, False),
+    (weather.rainy_observations, sql.RAINY_OBSERVATIONS_SQL, False),
+    (weather.station_flag_rows, sql.STATION_FLAG_ROWS_SQL, False),
+    (weather.observation_row_count, sql.OBSERVATION_ROW_COUNT_SQL, False),
 ]
 
 
