@@ -7,8 +7,8 @@
 * :func:`station_climate_clusters` -- k-means over standardised per-station
   climate profiles (temperature, wind, humidity, sunlight).
 * :func:`tip_classifier` -- will a card trip carry a tip? Logistic regression on
-  distance, fare, duration, time of day, weekday and pickup borough, scored on a
-  held-out fifth chosen by a hash of each row.
+  distance, fare, duration, time of day, weekday, pickup borough and pickup zone,
+  scored on a held-out fifth chosen by a hash of each row.
 * :func:`zone_demand_forecast` -- expected pickups per zone and hour for the day
   after the data ends: the mean count of that hour over the trailing four weeks,
   scaled by the weekday's share of demand.
@@ -180,7 +180,10 @@ def tip_examples(valid: DataFrame, zone_table: DataFrame) -> DataFrame:
         F.xxhash64(*card.columns).alias("_h"),
     )
     named = trips.with_zone(rows, zone_table, "PULocationID", fields=(("Borough", "borough"),))
-    return named.withColumn("borough", F.coalesce("borough", F.lit("(unknown)")))
+    return named.withColumns({
+        "borough": F.coalesce("borough", F.lit("(unknown)")),
+        "zone_key": F.coalesce(F.col("PULocationID").cast("string"), F.lit("(unknown)")),
+    })
 
 
 def tip_pipeline() -> Pipeline:
@@ -188,7 +191,9 @@ def tip_pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="borough", outputCol="borough_ix", handleInvalid="keep"),
         OneHotEncoder(inputCol="borough_ix", outputCol="borough_vec", handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_i" for c in numeric] + ["borough_vec"], outputCol="raw"),
+        StringIndexer(inputCol="zone_key", outputCol="zone_ix", handleInvalid="keep"),
+        OneHotEncoder(inputCol="zone_ix", outputCol="zone_vec", handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"{c}_i" for c in numeric] + ["borough_vec", "zone_vec"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
