@@ -35,14 +35,17 @@ def local_time(ts: str | Column, zone: str = AMSTERDAM) -> Column:
 
 
 def local_date(ts: str | Column, zone: str = AMSTERDAM) -> Column:
+    """Calendar date of a UTC ``TIMESTAMP_NTZ`` in ``zone``."""
     return local_time(ts, zone).cast("date")
 
 
 def local_hour(ts: str | Column, zone: str = AMSTERDAM) -> Column:
+    """Hour (0-23) of a UTC ``TIMESTAMP_NTZ`` in ``zone``."""
     return F.hour(local_time(ts, zone))
 
 
 def local_minute(ts: str | Column, zone: str = AMSTERDAM) -> Column:
+    """Minute of a UTC ``TIMESTAMP_NTZ`` in ``zone``."""
     return F.minute(local_time(ts, zone))
 
 

@@ -46,6 +46,7 @@ def least_squares(df: DataFrame, y: str, xs: Sequence[str]) -> dict:
 
 
 def fit_as_frame(spark: SparkSession, fit: dict, coefficient_names: Sequence[str]) -> DataFrame:
+    """A fit from :func:`least_squares` as a one-row DataFrame."""
     schema = StructType(
         [StructField("intercept", DoubleType())]
         + [StructField(c, DoubleType()) for c in coefficient_names]

@@ -54,6 +54,7 @@ def latest_feed_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delay(files: DataFrame, late_minutes: float = 60.0) -> DataFrame:
+    """Files, late files and delay figures per UTC hour of the snapshot time named by the file."""
     rows = manifest(files).where(F.col("file_time").isNotNull())
     delay = micros_between("file_time", "created") / 60_000_000.0
     return rows.withColumn("_delay", delay).groupBy(F.hour("file_time").cast("int").alias("file_hour")).agg(
@@ -170,6 +171,7 @@ def flatten_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def landed_rows(files: DataFrame, grids: DataFrame) -> DataFrame:
+    """Observation rows of every landable delivery (see :func:`landable`)."""
     return flatten_deliveries(landable(files, grids))
 
 

@@ -83,6 +83,7 @@ def nowcast_split(examples: DataFrame, holdout_fraction: float = 0.25):
 
 
 def nowcast_pipeline() -> Pipeline:
+    """Standardised current measurements into a class-weighted logistic regression."""
     imputed = [f"{c}_i" for c in NOWCAST_FEATURES]
     return Pipeline(stages=[
         VectorAssembler(inputCols=imputed, outputCol="raw_features"),
@@ -108,6 +109,7 @@ def materialised(df: DataFrame) -> DataFrame:
 
 
 def rain_nowcast(observations: DataFrame) -> DataFrame:
+    """Train on the earlier part of the time span and score the later part."""
     examples = materialised(with_filled(nowcast_examples(observations), NOWCAST_FEATURES))
     train, test = nowcast_split(examples)
     model = nowcast_pipeline().fit(balanced_weights(train))
@@ -137,12 +139,14 @@ CLIMATE_PROFILE = {
 
 
 def climate_profiles(observations: DataFrame) -> DataFrame:
+    """Per station: mean and spread of temperature, mean wind, humidity and sunlight (NaN missing)."""
     return observations.groupBy("station").agg(
         *[agg(_nn(measure)).alias(name) for name, (agg, measure) in CLIMATE_PROFILE.items()]
     )
 
 
 def climate_clusters(observations: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
+    """K-means cluster of each station's standardised climate profile."""
     profiles = climate_profiles(observations).cache()
     n = profiles.count()
     names = list(CLIMATE_PROFILE)
@@ -169,6 +173,7 @@ def station_climate_clusters(spark: SparkSession, data_dir: str, k: int = 4) ->
 
 
 def tip_examples(valid: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """Card trips with the features of the tip model and a per-row hash for the hold-out split."""
     card = valid.where((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull())
     d = trips.duration_seconds()
     rows = card.select(
@@ -187,6 +192,7 @@ def tip_examples(valid: DataFrame, zone_table: DataFrame) -> DataFrame:
 
 
 def tip_pipeline() -> Pipeline:
+    """Numeric trip features plus one-hot borough and zone into a logistic regression."""
     numeric = ["trip_distance", "fare_amount", "duration_minutes", "hour", "weekday"]
     return Pipeline(stages=[
         StringIndexer(inputCol="borough", outputCol="borough_ix", handleInvalid="keep"),
@@ -200,6 +206,7 @@ def tip_pipeline() -> Pipeline:
 
 
 def tip_classification(valid: DataFrame, zone_table: DataFrame, holdout_buckets: int = 5) -> DataFrame:
+    """Train on four fifths of the card trips and score the held-out fifth."""
     numeric = ["trip_distance", "fare_amount", "duration_minutes", "hour", "weekday"]
     examples = materialised(with_filled(tip_examples(valid, zone_table), numeric))
     in_test = F.pmod(F.col("_h"), F.lit(holdout_buckets)) == 0

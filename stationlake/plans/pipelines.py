@@ -80,6 +80,7 @@ def weather_backfill_pipeline(spark: SparkSession, lake: str, year: int, month:
 
 
 def feed_lake_path(spark: SparkSession, data_dir: str) -> str:
+    """Default lake folder of the feed landed from ``data_dir`` (under the shared folder)."""
     import hashlib
 
     digest = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:16]
@@ -121,6 +122,7 @@ WAREHOUSE_COLUMNS = [*OBSERVATION_COLUMNS, "obs_time", "date", "hour", "minute"]
 
 
 def observation_lake_path(spark: SparkSession, data_dir: str) -> str:
+    """Default lake folder of the observation rows of ``data_dir`` (under the shared folder)."""
     import hashlib
 
     digest = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:16]

@@ -118,14 +118,17 @@ def union_months(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trip rows of ``data_dir`` typed strictly."""
     return parse_trips(tables.trip_records(spark, data_dir))
 
 
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trips of ``data_dir`` with passengers and distance."""
     return valid_trips(typed(spark, data_dir))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup of ``data_dir``."""
     return tables.taxi_zones(spark, data_dir)
 
 
@@ -181,6 +184,7 @@ def zone_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_kpis(trips: DataFrame) -> DataFrame:
+    """Trips, passengers, distance, fare, tips and total per zone-less pickup date."""
     return trips.groupBy(pickup_date().alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("passenger_count").cast("long").alias("passengers"),
@@ -197,6 +201,7 @@ def daily_trip_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_hour_counts(trips: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """Trips per pickup zone and hour, counted first and named after (the lookup joins the small result)."""
     counts = trips.groupBy("PULocationID", F.hour("lpep_pickup_datetime").alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -210,6 +215,7 @@ def trips_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_pair_ranking(trips: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent (pickup, drop-off) zone pairs; ties to the smaller ids."""
     pairs = trips.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("trips"))
     order = [F.col("trips").desc(), F.col("PULocationID").asc(), F.col("DOLocationID").asc()]
     top = global_top_k(pairs, order, k)
@@ -222,6 +228,7 @@ def top_zone_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
 
 
 def payment_revenue(trips: DataFrame) -> DataFrame:
+    """Trips, revenue, tips and average tip per payment description."""
     labelled = trips.withColumn("payment_type_description", payment_type_description("payment_type"))
     return labelled.groupBy("payment_type_description").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -237,6 +244,7 @@ def revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def borough_tip_rate(trips: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """Card trips' tips over fares per pickup borough, summed per zone before the lookup."""
     per_zone = trips.where(F.col("payment_type") == 1).groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("tip_amount").alias("tips"), F.sum("fare_amount").alias("fares")
     )
@@ -255,6 +263,7 @@ def tip_rate_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_rollup(trips: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """Trips and revenue per month, borough and zone with borough and month totals (a roll-up)."""
     month = F.format_string("%04d-%02d", F.year("lpep_pickup_datetime"), F.month("lpep_pickup_datetime"))
     per_zone = trips.groupBy(month.alias("pickup_month"), "PULocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
@@ -276,6 +285,7 @@ def zone_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_quantiles(trips: DataFrame, zone_table: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Exact trip counts and approximate duration quantiles (mergeable sketches) per pickup borough."""
     durations = trips.withColumn("_d", duration_seconds().cast("double")).where(F.col("_d") >= 0)
     named = with_zone(durations.select("PULocationID", "_d"), zone_table, "PULocationID",
                       fields=(("Borough", "borough"),))
@@ -291,6 +301,7 @@ def trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_pairs_per_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Exact trips and HyperLogLog++ distinct zone pairs per pickup date."""
     pair = F.col("PULocationID").cast("int") * 65536 + F.col("DOLocationID").cast("int")
     return trips.groupBy(pickup_date().alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"), F.approx_count_distinct(pair, rsd).alias("zone_pairs")
@@ -303,6 +314,7 @@ def distinct_zone_pairs_per_day(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def speed_outliers(trips: DataFrame, max_speed: float = 80.0, max_distance: float = 200.0) -> DataFrame:
+    """Trips whose distance or implied speed exceeds the limits."""
     d = duration_seconds()
     speed = F.when(d > 0, F.col("trip_distance") / (d / 3600.0))
     flagged = trips.select(
@@ -318,6 +330,7 @@ def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_file_month(trips: DataFrame) -> DataFrame:
+    """Per source file: rows, rows picked up outside the file's month, and the pickup range."""
     file_month = F.regexp_extract("source_file", r"([0-9]{4}-[0-9]{2})", 1)
     pickup_month = F.format_string("%04d-%02d", F.year("lpep_pickup_datetime"), F.month("lpep_pickup_datetime"))
     return trips.groupBy("source_file").agg(
@@ -342,6 +355,7 @@ def trips_on_day(trips: DataFrame, day: str = "2019-09-18") -> DataFrame:
 
 
 def count_on_day(trips: DataFrame, day: str = "2019-09-18") -> DataFrame:
+    """Number of trips picked up on ``day``; one row, 0 when none."""
     return trips_on_day(trips, day).agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -351,6 +365,7 @@ def trip_count_on_day(spark: SparkSession, data_dir: str, day: str = "2019-09-18
 
 
 def longest_trip(trips: DataFrame) -> DataFrame:
+    """Pickup date and duration of the longest trip (a top-1, not a sort); no row for no trips."""
     d = duration_seconds()
     ranked = trips.where(d.isNotNull()).select(
         "lpep_pickup_datetime", d.cast("double").alias("duration_seconds")
@@ -364,6 +379,7 @@ def longest_trip_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_labels(spark: SparkSession, trips: DataFrame) -> DataFrame:
+    """Trips per payment code with the description from the registered SQL function."""
     name = register_payment_type_function(spark)
     counts = trips.groupBy("payment_type").agg(F.count(F.lit(1)).alias("trips"))
     return counts.select(
@@ -377,6 +393,7 @@ def payment_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_zones_per_day(trips: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` busiest pickup zones per date, ranked over per-date zone counts."""
     counts = trips.groupBy(pickup_date().alias("pickup_date"), "PULocationID").agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -410,6 +427,7 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_fit(trips: DataFrame, max_seconds: int = 10_800) -> DataFrame:
+    """Least-squares fare model on trips with a fare and a duration of 1 s to 3 h."""
     d = duration_seconds()
     rows = trips.where((F.col("fare_amount") > 0) & d.between(1, max_seconds)).select(
         "fare_amount", "trip_distance", (d / 60.0).alias("duration_minutes")
@@ -564,6 +582,7 @@ ENRICHED_COLUMNS = [
 
 
 def zone_enriched(trips: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """Trips with pickup date and pickup and drop-off borough, zone and service zone."""
     fields = (("Borough", "borough"), ("Zone", "zone"), ("service_zone", "service_zone"))
     rows = trips.drop("source_file").withColumn("lpep_pickup_date", pickup_date())
     rows = with_zone(rows, zone_table, "PULocationID", "pu_", fields)

@@ -69,6 +69,7 @@ def register_warehouse(spark: SparkSession, observations: DataFrame, name: str =
 def publish_rainy_view(spark: SparkSession, table: str = WAREHOUSE_TABLE,
                        view: str = "rainy_observations_by_station", threshold: float = 50,
                        test_run: bool = False, limit: int = 100, temporary: bool = True) -> str:
+    """(Re)define the rain view over ``table``; ``test_run`` orders it and keeps ``limit`` rows."""
     body = RAINY_OBSERVATIONS_VIEW_SQL.format(table=table, threshold=threshold)
     if test_run:
         body = RAINY_OBSERVATIONS_TEST_SQL.format(body=body, limit=limit)
@@ -80,6 +81,7 @@ def publish_rainy_view(spark: SparkSession, table: str = WAREHOUSE_TABLE,
 def publish_sunlight_view(spark: SparkSession, table: str = WAREHOUSE_TABLE,
                           view: str = "max_daily_sunlight", test_run: bool = False, limit: int = 100,
                           temporary: bool = True) -> str:
+    """(Re)define the sunlight view over ``table``; ``test_run`` keeps the newest ``limit`` dates."""
     body = MAX_DAILY_SUNLIGHT_VIEW_SQL.format(table=table)
     if test_run:
         body = f"{body}\nLIMIT {limit}"

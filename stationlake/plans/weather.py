@@ -167,6 +167,7 @@ def observation_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dewpoint_check(observations: DataFrame) -> DataFrame:
+    """Per station over distinct rows: rows with both temperatures, and those with dew point above air temperature."""
     rows = distinct_rows(observations, ["station", measure("ta").alias("ta"), measure("td").alias("td")],
                          keys=["station"])
     both = F.col("ta").isNotNull() & F.col("td").isNotNull()
@@ -182,6 +183,7 @@ def dewpoint_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_check(observations: DataFrame, bounds: dict = MEASURE_BOUNDS) -> DataFrame:
+    """Per station and measure over distinct rows: present values outside the inclusive bounds."""
     names = list(bounds)
     rows = distinct_rows(observations, ["station", *[measure(m).alias(m) for m in names]], keys=["station"])
     aggs = []
@@ -204,6 +206,7 @@ def measurement_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary(observations: DataFrame, zone: str = AMSTERDAM, rain_threshold: float = 50) -> DataFrame:
+    """Temperature, gust, sunlight and rain figures per station and local date over distinct rows."""
     rows = timed_distinct(
         observations,
         [measure("ta").alias("ta"), measure("fx").alias("fx"), measure("Q24H").alias("q24h"),
@@ -227,6 +230,7 @@ def station_daily_summary(spark: SparkSession, data_dir: str, zone: str = AMSTER
 
 
 def hourly_means(observations: DataFrame, zone: str = AMSTERDAM) -> DataFrame:
+    """Mean temperature, wind speed and humidity per station, local date and local hour."""
     rows = timed_distinct(
         observations, [measure("ta").alias("ta"), measure("ff").alias("ff"), measure("rh").alias("rh")], zone
     )
@@ -244,6 +248,7 @@ def station_hourly_means(spark: SparkSession, data_dir: str, zone: str = AMSTERD
 
 
 def completeness(observations: DataFrame, zone: str = AMSTERDAM) -> DataFrame:
+    """Per station and local date: its snapshots against the network's snapshots that date."""
     times = timed(observations).select("station", "obs_time").distinct()
     times = times.withColumn("date", local_date("obs_time", zone))
     per_station = times.groupBy("station", "date").agg(F.count(F.lit(1)).alias("snapshots"))
@@ -262,6 +267,7 @@ def snapshot_completeness(spark: SparkSession, data_dir: str, zone: str = AMSTER
 
 
 def missing_snapshots(observations: DataFrame) -> DataFrame:
+    """Network times inside each station's span at which the station has no row."""
     times = timed(observations).select("station", "obs_time").distinct()
     grid = network_grid(times, ["station"], "obs_time")
     return grid.join(times, ["station", "obs_time"], "left_anti")
@@ -273,6 +279,7 @@ def missing_station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_history(observations: DataFrame) -> DataFrame:
+    """Names per station with first and last time seen; the name of the latest row is current."""
     rows = timed(observations).where(F.col("stationname").isNotNull())
     hist = rows.groupBy("station", "stationname").agg(
         F.min("obs_time").alias("first_seen"),
@@ -374,6 +381,7 @@ def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_hour_mean(observations: DataFrame, window_micros: int = HOUR_MICROS) -> DataFrame:
+    """Trailing one-hour mean temperature per station and time, windowed per station and UTC day."""
     rows = timed_distinct(observations, [measure("ta").alias("ta")])
     placed = with_lookback_copies(rows, "obs_time", window_micros)
     # One shuffle by (station, day bucket) serves both the per-time sums and the window.
@@ -400,6 +408,7 @@ def rolling_hour_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_fill(observations: DataFrame, carry_micros: int = HOUR_MICROS) -> DataFrame:
+    """Temperature on each station's network-time grid, carrying the last value forward up to an hour."""
     times = timed(observations).select("station", "obs_time", measure("ta").alias("ta"))
     observed = times.groupBy("station", "obs_time").agg(F.max("ta").alias("observed_ta"))
     grid = network_grid(observed.select("station", "obs_time"), ["station"], "obs_time")
@@ -423,6 +432,7 @@ def gap_filled_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalies(observations: DataFrame, zone: str = AMSTERDAM, min_values: int = 10,
               sigmas: float = 3.0) -> DataFrame:
+    """Distinct rows whose temperature is more than ``sigmas`` population deviations from the station's local-day mean."""
     rows = timed_distinct(observations, [measure("ta").alias("ta")], zone).where(F.col("ta").isNotNull())
     day = Window.partitionBy("station", "date")
     stats = rows.withColumns(
@@ -443,6 +453,7 @@ def temperature_anomalies(spark: SparkSession, data_dir: str, zone: str = AMSTER
 
 
 def temperature_quantiles(observations: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Exact counts and approximate median and 95th percentile of temperature per station."""
     rows = distinct_rows(observations, ["station", measure("ta").alias("ta")], keys=["station"]).where(
         F.col("ta").isNotNull()
     )
@@ -461,6 +472,7 @@ def station_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def sunniest(observations: DataFrame, zone: str = AMSTERDAM, k: int = 3) -> DataFrame:
+    """The ``k`` stations with the largest 24-hour sunlight per local date; ties to the smaller code."""
     per_station = (
         timed(observations)
         .withColumn("date", local_date("obs_time", zone))
@@ -478,6 +490,7 @@ def sunniest_stations_per_day(spark: SparkSession, data_dir: str, zone: str = AM
 
 
 def rose(observations: DataFrame) -> DataFrame:
+    """Counts and shares of 30-degree direction sectors and speed bands per station over distinct rows."""
     rows = distinct_rows(observations, ["station", measure("dd").alias("dd"), measure("ff").alias("ff")],
                          keys=["station"]).where(F.col("dd").isNotNull() & F.col("ff").isNotNull())
     sector = F.floor(F.pmod(F.col("dd") + 15, F.lit(360.0)) / 30).cast("int")
@@ -510,6 +523,7 @@ def station_positions(observations: DataFrame) -> DataFrame:
 
 
 def nearest_pairs(observations: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+    """Each positioned station's nearest other station by great-circle distance."""
     points = station_positions(observations).withColumnRenamed("station", "id")
     return nearest_neighbours(points, cell_deg).select(
         F.col("id").alias("station"), F.col("nearest_id").alias("nearest_station"), "distance_km"

@@ -27,6 +27,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -48,20 +49,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation table (lake rows)."""
     return read_table(spark, data_dir, "observations")
 
 
 def snapshot_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered feed files as labelled arrays."""
     return read_table(spark, data_dir, "snapshot_grids")
 
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's file listing."""
     return read_table(spark, data_dir, "feed_files")
 
 
 def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw monthly trip rows, all text."""
     return read_table(spark, data_dir, "trip_records")
 
 
 def taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxi zone lookup."""
     return read_table(spark, data_dir, "taxi_zones")

@@ -45,4 +45,5 @@ def run_to_result(aggregated: DataFrame, result_path: str, checkpoint: str, name
 
 
 def read_result(spark: SparkSession, result_path: str, schema) -> DataFrame:
+    """The current result table at ``result_path``."""
     return spark.read.schema(schema).parquet(result_path)

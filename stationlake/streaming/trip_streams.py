@@ -14,7 +14,8 @@ from stationlake.streaming.results import read_result, run_to_result, stream_hom
 DAILY_COUNT_SCHEMA = StructType([StructField("pickup_date", DateType()), StructField("trips", LongType())])
 
 
-def trip_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def trip_stream(spark: SparkSession, source: str, files_per_batch: int = 64) -> DataFrame:
+    """Raw trip files under ``source`` read as a stream with the declared text schema."""
     return (
         spark.readStream.schema(RAW_TRIP_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -24,6 +25,7 @@ def trip_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
 
 
 def daily_counts(raw: DataFrame) -> DataFrame:
+    """Valid-trip counts per pickup date (streaming or batch input)."""
     return valid_trips(parse_trips(raw)).groupBy(pickup_date().alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips")
     )

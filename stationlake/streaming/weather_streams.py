@@ -30,6 +30,7 @@ def observation_stream(spark: SparkSession, source: str, files_per_batch: int =
 
 
 def rainy_counts(rows: DataFrame, threshold: float = 50) -> DataFrame:
+    """The rain view's counts over any observation rows (streaming or batch)."""
     d1h = F.col("D1H")
     return rows.where((d1h >= threshold) & ~F.isnan(d1h)).groupBy("stationname").agg(
         F.count("stationname").alias("count_stationname")
@@ -37,6 +38,7 @@ def rainy_counts(rows: DataFrame, threshold: float = 50) -> DataFrame:
 
 
 def daily_sunlight(rows: DataFrame, zone: str = AMSTERDAM) -> DataFrame:
+    """The sunlight view's figures over any observation rows (streaming or batch)."""
     q = F.when(~F.isnan("Q24H"), F.col("Q24H"))
     return rows.groupBy(local_date(obs_time(), zone).alias("date")).agg(
         F.max(q).alias("max_daily_sunlight")
