@@ -47,7 +47,8 @@ def with_fingerprint(df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_rows(df: DataFrame, keep: Sequence[str | Column], keys: Sequence[str] = ()) -> DataFrame:
+def distinct_rows(df: DataFrame, keep: Sequence[str | Column], keys: Sequence[str] = (),
+                  exact: bool = False) -> DataFrame:
     """Rows of ``df`` with exact repeats counted once, projected to ``keep``.
 
     ``keep`` may hold derived columns; they are computed before the shuffle, so
@@ -56,7 +57,13 @@ def distinct_rows(df: DataFrame, keep: Sequence[str | Column], keys: Sequence[st
     separates different rows. A table that already stores the fingerprint
     (``_fp_hi``, ``_fp_lo``, as the warehouse table does) is used as it is, so
     the scan reads only the columns in ``keep``.
+
+    With ``exact=True`` whole rows are compared instead (every column travels
+    through the shuffle); use it where even a 128-bit collision must be ruled out.
     """
+    if exact:
+        own = [c for c in df.columns if c not in (FP_HI, FP_LO)]
+        return df.dropDuplicates(own).select(*keep)
     fp = df if FP_HI in df.columns and FP_LO in df.columns else with_fingerprint(df)
     projected = fp.select(*keep, FP_HI, FP_LO)
     return projected.dropDuplicates([*keys, FP_HI, FP_LO]).drop(FP_HI, FP_LO)

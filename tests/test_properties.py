@@ -76,6 +76,7 @@ def test_distinct_rows_equal_exact_distinct(spark, rows):
 
     want = {tuple(canon(v) for v in r) for r in rows}
     assert distinct_rows(df, ["k"]).count() == len(want)
+    assert distinct_rows(df, ["k"], exact=True).count() == len(want)
 
 
 @SETTINGS
