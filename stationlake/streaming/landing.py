@@ -75,7 +75,11 @@ def land_deliveries(spark: SparkSession, deliveries: str, listing: DataFrame, la
 
 
 def rebuild_dates(spark: SparkSession, lake: str, dates: list, table: str, zone: str = AMSTERDAM) -> None:
-    """Replace the warehouse partitions of the given local dates with rows rebuilt from the lake."""
+    """Replace the warehouse partitions of the given local dates with rows rebuilt from the lake.
+
+    ``table`` is a catalog table name, or a storage path (containing ``/``) for a
+    date-partitioned Parquet dataset kept beside the stream's checkpoint.
+    """
     if not dates:
         return
     lo = min(dates)
@@ -85,7 +89,10 @@ def rebuild_dates(spark: SparkSession, lake: str, dates: list, table: str, zone:
     window = lake_rows.where(utc_day.between(F.date_sub(F.lit(lo), 1), F.date_add(F.lit(hi), 1)))
     rows = warehouse_rows(window.select(*OBSERVATION_SCHEMA.fieldNames()), zone)
     rebuilt = rows.where(F.col("date").isin(dates))
-    writers.overwrite_table_partitions(rebuilt, table, ["date"])
+    if "/" in table:
+        writers.write_partitions(rebuilt, table, ["date"])
+    else:
+        writers.overwrite_table_partitions(rebuilt, table, ["date"])
 
 
 def load_warehouse(spark: SparkSession, lake: str, table: str, checkpoint: str, zone: str = AMSTERDAM,
@@ -126,17 +133,19 @@ def incremental_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, f"{home}/lake").select(*OBSERVATION_SCHEMA.fieldNames())
 
 
-def incremental_load(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Stream the grids into the lake and the lake into the warehouse table; returns the table.
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the grids into the lake and the lake into a date-partitioned warehouse dataset; returns it.
 
-    The default table name carries the source's digest, so each source keeps its own history.
+    The lake, the warehouse dataset and both checkpoints live together in the
+    stream's folder under the shared folder, so a later session resumes where
+    the last one stopped.
     """
     from stationlake.sources import tables
     from stationlake.streaming.results import stream_home
 
     source = tables.table_glob(data_dir, "snapshot_grids")
     home = stream_home(spark, "incremental_load", source)
-    table = table or f"staging.weather_data_incremental_{home.rsplit('/', 1)[-1]}"
     land_deliveries(spark, source, tables.feed_files(spark, data_dir), f"{home}/lake", f"{home}/checkpoint-land")
-    load_warehouse(spark, f"{home}/lake", table, f"{home}/checkpoint-load")
-    return spark.table(table).select(*OBSERVATION_SCHEMA.fieldNames(), "obs_time", "date", "hour", "minute")
+    load_warehouse(spark, f"{home}/lake", f"{home}/warehouse", f"{home}/checkpoint-load")
+    columns = [*OBSERVATION_SCHEMA.fieldNames(), "obs_time", "date", "hour", "minute"]
+    return spark.read.parquet(f"{home}/warehouse").select(*columns)
