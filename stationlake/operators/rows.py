@@ -25,15 +25,15 @@ FP_HI = "_fp_hi"
 FP_LO = "_fp_lo"
 
 
-def _hash_inputs(df: DataFrame) -> list[Column]:
-    inputs: list[Column] = []
+def _hash_inputs(df: DataFrame) -> str:
+    """SQL list of hash inputs: a null marker and the value of every column (doubles normalised)."""
+    inputs = []
     for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            c = c + F.lit(0.0)
-        inputs.append(c.isNull())
-        inputs.append(c)
-    return inputs
+        c = "`" + field.name.replace("`", "``") + "`"
+        value = f"({c} + 0.0D)" if isinstance(field.dataType, (DoubleType, FloatType)) else c
+        inputs.append(f"{c} IS NULL")
+        inputs.append(value)
+    return ", ".join(inputs)
 
 
 def with_fingerprint(df: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def with_fingerprint(df: DataFrame) -> DataFrame:
     inputs = _hash_inputs(df)
     return df.withColumns(
         {
-            FP_HI: F.xxhash64(*inputs),
-            FP_LO: F.xxhash64(F.lit("stationlake-row-fingerprint"), *inputs),
+            FP_HI: F.expr(f"xxhash64({inputs})"),
+            FP_LO: F.expr(f"xxhash64('stationlake-row-fingerprint', {inputs})"),
         }
     )
 

@@ -152,15 +152,22 @@ def landable(files: DataFrame, grids: DataFrame) -> DataFrame:
     return latest.join(listed, "filename", "left_semi")
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def conform(df: DataFrame) -> DataFrame:
-    """Project rows onto the observation schema: present columns cast, missing ones typed nulls."""
-    cols = []
+    """Project rows onto the observation schema: present columns cast, missing ones typed nulls.
+
+    Written as one list of SQL expressions; for a 104-column schema that is much
+    cheaper to build than one column object per field.
+    """
+    exprs = []
     for field in OBSERVATION_SCHEMA.fields:
-        if field.name in df.columns:
-            cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+        kind = field.dataType.simpleString()
+        source = _q(field.name) if field.name in df.columns else "NULL"
+        exprs.append(f"CAST({source} AS {kind}) AS {_q(field.name)}")
+    return df.selectExpr(*exprs)
 
 
 def flatten_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -216,11 +223,10 @@ def weather_feed_lake(spark: SparkSession, data_dir: str, lake: str | None = Non
 
 def _measure_vector(nan_as_null: bool = True) -> Column:
     """All measures of a row as one array, in table order (NaN as null when asked)."""
-    cols = []
-    for m in MEASURES:
-        x = F.col(f"`{m}`")
-        cols.append(F.when(~F.isnan(x), x) if nan_as_null else x)
-    return F.array(*cols)
+    items = [
+        f"CASE WHEN isnan({_q(m)}) THEN NULL ELSE {_q(m)} END" if nan_as_null else _q(m) for m in MEASURES
+    ]
+    return F.expr("array(" + ", ".join(items) + ")")
 
 
 def differing_count(left: str, right: str) -> Column:
