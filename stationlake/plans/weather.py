@@ -145,18 +145,20 @@ def lake_month_row_count(spark: SparkSession, data_dir: str, month: str = "2024-
 
 
 def null_profile(observations: DataFrame, measures: tuple = tuple(MEASURES)) -> DataFrame:
-    """Per station and measure: rows, nulls and NaNs (all rows, repeats included)."""
+    """Per station and measure: rows, nulls and NaNs (all rows, repeats included).
+
+    One wide aggregation per station (partial before the shuffle), then an
+    unpivot of its columns into one row per measure.
+    """
+    quoted = ["`" + m.replace("`", "``") + "`" for m in measures]
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, m in enumerate(measures):
-        c = F.col(f"`{m}`")
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
-        aggs.append(F.count(F.when(F.isnan(c), 1)).alias(f"x{i}"))
+    aggs += [F.expr(f"count_if({q} IS NULL) AS n{i}") for i, q in enumerate(quoted)]
+    aggs += [F.expr(f"count_if(isnan({q})) AS x{i}") for i, q in enumerate(quoted)]
     wide = observations.groupBy("station").agg(*aggs)
-    entries = F.array(*[
-        F.struct(F.lit(m).alias("column_name"), F.col(f"n{i}").alias("null_count"), F.col(f"x{i}").alias("nan_count"))
-        for i, m in enumerate(measures)
-    ])
-    return wide.select("station", "rows", F.inline(entries)).select(
+    entries = ", ".join(
+        f"named_struct('column_name', '{m}', 'null_count', n{i}, 'nan_count', x{i})" for i, m in enumerate(measures)
+    )
+    return wide.selectExpr("station", "rows", f"inline(array({entries}))").select(
         "station", "column_name", "rows", "null_count", "nan_count"
     )
 

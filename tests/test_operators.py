@@ -178,3 +178,11 @@ def test_grid_cells_and_malformed_flags(spark):
     cells = grid_cells(df.where(F.col("filename") == "X_202404050810.nc"))
     got = sorted((r["station"], r["time"], r["D1H"], r["ta"], r["stationname"]) for r in cells.collect())
     assert got == [("a", 1, 1.0, None, "A"), ("a", 2, 2.0, None, "A"), ("b", 1, None, None, None), ("b", 2, 4.0, None, None)]
+
+
+def test_keep_rows_treats_null_as_false(spark):
+    from stationlake.operators.rows import keep_rows
+
+    df = spark.createDataFrame([(1, True), (2, False), (3, None), (4, True)], "id int, ok boolean")
+    assert sorted(r["id"] for r in keep_rows(df, F.col("ok")).collect()) == [1, 4]
+    assert keep_rows(df, F.col("ok")).columns == ["id", "ok"]
