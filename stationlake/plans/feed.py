@@ -204,9 +204,10 @@ def with_lake_partitions(rows: DataFrame) -> DataFrame:
 def land(rows: DataFrame, lake: str) -> str:
     """File observation rows in the lake under their snapshot time; landing a snapshot again replaces only it."""
     partitioned = with_lake_partitions(rows.where(F.col("datetime").isNotNull()))
-    # Range partitioning keeps each snapshot in few files; the row id as the last key
-    # lets even a snapshot made of many copies of one row spread over several tasks.
-    clustered = partitioned.repartitionByRange(*LAKE_PARTITIONS, "station", F.monotonically_increasing_id())
+    # A rebalance by snapshot keeps each snapshot in few files; adaptive execution splits a
+    # snapshot too large for one task (even one made of copies of a single row) and merges
+    # small ones, without a sampling pass over the input.
+    clustered = partitioned.hint("rebalance", *LAKE_PARTITIONS)
     return writers.write_partitions(clustered, lake, LAKE_PARTITIONS)
 
 

@@ -593,9 +593,10 @@ def zone_enriched(trips: DataFrame, zone_table: DataFrame) -> DataFrame:
 def trips_zone_enriched(spark: SparkSession, data_dir: str, table: str = "analytics.trips_zone_enriched") -> DataFrame:
     """Valid trips with pickup and drop-off borough, zone and service zone, stored partitioned by pickup date."""
     rows = zone_enriched(valid(spark, data_dir), zones(spark, data_dir))
-    # Range partitioning by date keeps each date in few files and splits busy dates; the row
-    # id as the last key also splits a date made of many copies of one trip.
-    ordered = rows.repartitionByRange("lpep_pickup_date", "lpep_pickup_datetime", F.monotonically_increasing_id())
+    # A rebalance by date groups each date into few files; adaptive execution splits a date
+    # that is too large for one task (even one made of copies of a single trip) and merges
+    # small ones, without a sampling pass over the input.
+    ordered = rows.hint("rebalance", "lpep_pickup_date")
     writers.replace_table(ordered, table, partition_by=["lpep_pickup_date"])
     return spark.table(table).select(*ENRICHED_COLUMNS)
 
