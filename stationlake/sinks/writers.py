@@ -56,32 +56,62 @@ def _ensure_database(spark: SparkSession, table: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage folder of catalog table ``table``: ``stationlake/tables/<database>.db/<name>`` under the shared folder.
+
+    Tables are external tables at a fixed place on shared storage, so a new
+    session (with a fresh catalog) finds and replaces the same data instead of
+    failing on a managed table's leftover folder.
+    """
+    from stationlake.session import shared_dir
+
+    database, name = table.rsplit(".", 1) if "." in table else ("default", table)
+    return f"{shared_dir(spark)}/stationlake/tables/{database}.db/{name}"
+
+
 def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
-                  options: dict | None = None) -> str:
+                  options: dict | None = None, path: str | None = None) -> str:
     """Create or replace the catalog table ``table`` (``schema.name``) with the rows of ``df``."""
     spark = df.sparkSession
     _ensure_database(spark, table)
-    writer = df.write.format(fmt).mode("overwrite").options(**(options or {}))
+    writer = (
+        df.write.format(fmt).mode("overwrite").options(**(options or {}))
+        .option("path", path or table_location(spark, table))
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
     return table
 
 
-def append_table(df: DataFrame, table: str, fmt: str = "parquet") -> str:
+def _attach_existing(spark: SparkSession, table: str, path: str, fmt: str, partitioned: bool) -> bool:
+    """Register data already stored at ``path`` as ``table``; False when there is none."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return False
+    spark.catalog.createTable(table, path=path, source=fmt)
+    if partitioned:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return True
+
+
+def append_table(df: DataFrame, table: str, fmt: str = "parquet", path: str | None = None) -> str:
     """Append ``df`` to the catalog table ``table``, creating it when missing (no de-duplication)."""
     spark = df.sparkSession
     _ensure_database(spark, table)
-    df.write.format(fmt).mode("append").saveAsTable(table)
+    location = path or table_location(spark, table)
+    df.write.format(fmt).mode("append").option("path", location).saveAsTable(table)
     return table
 
 
-def overwrite_table_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -> str:
+def overwrite_table_partitions(df: DataFrame, table: str, partition_by: Sequence[str], path: str | None = None) -> str:
     """Replace only the partitions of catalog table ``table`` present in ``df``; create it when missing."""
     spark = df.sparkSession
     _ensure_database(spark, table)
-    if not spark.catalog.tableExists(table):
-        df.write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
+    location = path or table_location(spark, table)
+    if not spark.catalog.tableExists(table) and not _attach_existing(spark, table, location, "parquet", True):
+        df.write.format("parquet").partitionBy(*partition_by).option("path", location).saveAsTable(table)
         return table
     columns = spark.table(table).columns
     with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
