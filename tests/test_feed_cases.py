@@ -23,6 +23,7 @@ def grid(filename, created, ta, d1h=None, stations=("06260", "06270")):
 
 @pytest.fixture(scope="module")
 def frames(spark):
+    # Made-up deliveries and listing for the test; station codes and values are invented.
     c = dt.datetime(2024, 4, 9, 8, 15)
     later = dt.datetime(2024, 4, 9, 9, 0)
     grids = [

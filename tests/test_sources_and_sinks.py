@@ -42,6 +42,7 @@ def test_landing_replaces_only_the_relanded_snapshot(spark):
 
 
 def test_positional_lake_with_nanosecond_times(spark):
+    # Made-up snapshots for the test.
     root = tempfile.mkdtemp(prefix="positional-")
     for day, hour in ((5, 8), (9, 21), (10, 3)):
         folder = os.path.join(root, lake.DATASET, lake.VERSION, "2024", "04", f"{day:02d}", f"{hour:02d}", "00")
@@ -81,6 +82,7 @@ def test_csv_sources_align_by_header(spark):
 
 
 def test_zone_lookup_csv(spark):
+    # A made-up two-row lookup for the test.
     folder = tempfile.mkdtemp(prefix="zones-")
     path = os.path.join(folder, "zones.csv")
     with open(path, "w") as handle:
@@ -107,6 +109,7 @@ def _decode_grid(payload: bytes) -> dict:
 
 
 def test_payload_files_decode_into_rows(spark):
+    # A made-up feed file for the test.
     folder = tempfile.mkdtemp(prefix="payloads-")
     grid = {"station": ["a", "b"], "time": [1712300000000000000, 1712300600000000000],
             "D1H": [[1.0, 2.0], [float("nan"), 4.0]], "stationname": ["A", "B"]}
@@ -198,6 +201,7 @@ def test_warehouse_fingerprint_lets_distinct_row_jobs_prune_columns(spark):
 
 
 def test_typed_csv_scan_quarantines_bad_text(spark):
+    # Made-up trip rows for the test; the second one is corrupted on purpose.
     from stationlake.plans import trips as trip_plans
     from stationlake.sources.schemas import TRIP_COLUMNS
 
