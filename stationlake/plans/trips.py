@@ -590,14 +590,20 @@ def zone_enriched(trips: DataFrame, zone_table: DataFrame) -> DataFrame:
     return lower_names(rows)
 
 
+def rebalanced_by_date(rows: DataFrame, column: str = "lpep_pickup_date") -> DataFrame:
+    """Rows laid out for a write partitioned by ``column``.
+
+    A rebalance groups each date into few files; adaptive execution splits a
+    date too large for one task (even one made of copies of a single trip) and
+    merges small ones, without a sampling pass over the input.
+    """
+    return rows.hint("rebalance", column)
+
+
 def trips_zone_enriched(spark: SparkSession, data_dir: str, table: str = "analytics.trips_zone_enriched") -> DataFrame:
     """Valid trips with pickup and drop-off borough, zone and service zone, stored partitioned by pickup date."""
-    rows = zone_enriched(valid(spark, data_dir), zones(spark, data_dir))
-    # A rebalance by date groups each date into few files; adaptive execution splits a date
-    # that is too large for one task (even one made of copies of a single trip) and merges
-    # small ones, without a sampling pass over the input.
-    ordered = rows.hint("rebalance", "lpep_pickup_date")
-    writers.replace_table(ordered, table, partition_by=["lpep_pickup_date"])
+    rows = rebalanced_by_date(zone_enriched(valid(spark, data_dir), zones(spark, data_dir)))
+    writers.replace_table(rows, table, partition_by=["lpep_pickup_date"])
     return spark.table(table).select(*ENRICHED_COLUMNS)
 
 

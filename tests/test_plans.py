@@ -70,3 +70,25 @@ def test_distinct_rows_partially_aggregate_before_the_shuffle(spark, data_dir):
     physical = text.split("\n\n")[0]
     # partial aggregate below each exchange: copies collapse map-side
     assert physical.count("HashAggregate") >= 4 and physical.count("Exchange") == 2
+
+
+def _scan_count(df) -> int:
+    import re
+
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    return len(set(re.findall(r"Scan parquet\s*\((\d+)\)", final)))
+
+
+@pytest.mark.parametrize("job", [
+    weather.rain_spells, weather.rainy_station_days, trips.trip_file_profile, trips.trip_duplicate_report,
+    trips.weekday_hour_profile, feed.snapshot_redeliveries,
+], ids=lambda j: j.__name__)
+def test_single_scan_jobs(spark, data_dir, job):
+    assert _scan_count(job(spark, data_dir)) == 1
+
+
+def test_partitioned_writes_rebalance(spark, data_dir):
+    rows = trips.zone_enriched(trips.valid(spark, data_dir), trips.zones(spark, data_dir))
+    text = plan_text(trips.rebalanced_by_date(rows))
+    assert "REBALANCE_PARTITIONS_BY_COL" in text or "RebalancePartitions" in text
