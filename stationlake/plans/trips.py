@@ -74,8 +74,9 @@ def parse_trips(raw: DataFrame) -> DataFrame:
     """Typed trip rows; rows failing any column are left out (see :func:`rejected_trips`)."""
     parsed, present = _with_parsed(raw)
     passthrough = [c for c in raw.columns if c not in TRIP_COLUMNS]
-    kept = keep_rows(parsed, F.col(FAILED_COLUMN).isNull())
-    return kept.select(*passthrough, *[F.col(f"_typed_{c}").alias(c) for c in present])
+    # Only the typed values and the verdict cross the filter barrier, not the raw text.
+    narrow = parsed.select(*passthrough, *[F.col(f"_typed_{c}").alias(c) for c in present], FAILED_COLUMN)
+    return keep_rows(narrow, F.col(FAILED_COLUMN).isNull()).drop(FAILED_COLUMN)
 
 
 def rejected_trips(raw: DataFrame) -> DataFrame:
