@@ -251,3 +251,35 @@ def feed_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = weather_feed_landing(spark, data_dir)
     return reconcile(landed, tables.observations(spark, data_dir))
 
+
+
+def daily_coverage(files: DataFrame, grids: DataFrame, snapshots_per_day: int = 144) -> DataFrame:
+    """Per regional network and UTC date of the named snapshot: files listed, delivered and landable.
+
+    ``coverage`` is the share of the day's ``snapshots_per_day`` ten-minute
+    snapshots that can be landed. Files whose name carries no valid time are
+    left out.
+    """
+    network = F.regexp_extract("filename", r"_(R[0-9]+)_", 1)
+    listed = manifest(files).where(F.col("file_time").isNotNull()).select("filename", "size")
+    delivered = grids.select("filename").distinct().withColumn("_delivered", F.lit(True))
+    ok = landable(files, grids).select("filename").distinct().withColumn("_landable", F.lit(True))
+    names = listed.select("filename").unionByName(delivered.select("filename")).distinct()
+    named = names.withColumn("file_time", parse_file_time(file_time_token("filename"))).where(
+        F.col("file_time").isNotNull()
+    )
+    joined = (
+        named.join(listed.withColumn("_listed", F.lit(True)), "filename", "left")
+        .join(delivered, "filename", "left")
+        .join(ok, "filename", "left")
+    )
+    return joined.groupBy(network.alias("network"), F.col("file_time").cast("date").alias("date")).agg(
+        F.count(F.when(F.col("_listed"), 1)).alias("listed"),
+        F.count(F.when(F.col("_delivered"), 1)).alias("delivered"),
+        F.count(F.when(F.col("_landable"), 1)).alias("landable"),
+    ).withColumn("coverage", F.col("landable") / F.lit(float(snapshots_per_day)))
+
+
+def feed_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per regional network and UTC day: feed files listed, delivered and landable, and the landable share."""
+    return daily_coverage(tables.feed_files(spark, data_dir), tables.snapshot_grids(spark, data_dir))

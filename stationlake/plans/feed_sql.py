@@ -161,3 +161,23 @@ GRID_TO_ROWS_SQL = f"""
 SELECT {_all_cells_select()}
 FROM snapshot_grids, range(1, len(station) + 1) s(si), range(1, len(time) + 1) t(ti)
 """
+
+FEED_DAILY_COVERAGE_SQL = f"""
+WITH {LANDED.replace("landed AS", "landed_rows AS")},
+names AS (SELECT filename FROM feed_files UNION SELECT filename FROM snapshot_grids),
+t AS (
+  SELECT filename, {_FILE_TIME.replace("tok", "split_part(split_part(filename, '_', -1), '.', 1)")} AS file_time
+  FROM names
+),
+f AS (
+  SELECT t.filename, t.file_time,
+         t.filename IN (SELECT filename FROM feed_files) AS listed,
+         t.filename IN (SELECT filename FROM snapshot_grids) AS delivered,
+         t.filename IN (SELECT filename FROM ok) AS landable
+  FROM t WHERE t.file_time IS NOT NULL
+)
+SELECT regexp_extract(filename, '_(R[0-9]+)_', 1) AS network, CAST(file_time AS DATE) AS date,
+       count(*) FILTER (WHERE listed) AS listed, count(*) FILTER (WHERE delivered) AS delivered,
+       count(*) FILTER (WHERE landable) AS landable, count(*) FILTER (WHERE landable) / 144.0 AS coverage
+FROM f GROUP BY 1, 2
+"""

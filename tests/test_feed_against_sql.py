@@ -15,6 +15,7 @@ CASES = [
     (feed.weather_feed_landing, sql.WEATHER_FEED_LANDING_SQL),
     (feed.feed_lake_reconciliation, sql.FEED_LAKE_RECONCILIATION_SQL),
     (feed.latest_feed_file, sql.LATEST_FEED_FILE_SQL),
+    (feed.feed_daily_coverage, sql.FEED_DAILY_COVERAGE_SQL),
 ]
 
 

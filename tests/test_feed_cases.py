@@ -68,3 +68,12 @@ def test_landing_takes_latest_well_formed_listed_deliveries(frames):
         ("06260", at(10), 1.0, 0.0), ("06260", at(20), 1.5, None),
         ("06270", at(10), 2.0, 0.0), ("06270", at(20), 2.0, 0.0),
     ]
+
+
+def test_daily_coverage_counts(frames):
+    files, grids = frames
+    rows = feed.daily_coverage(files, grids).collect()
+    assert [(r["network"], r["date"], r["listed"], r["delivered"], r["landable"]) for r in rows] == [
+        ("R00", dt.date(2024, 4, 9), 6, 6, 2)
+    ]
+    assert abs(rows[0]["coverage"] - 2 / 144) < 1e-12
