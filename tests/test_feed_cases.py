@@ -73,7 +73,8 @@ def test_landing_takes_latest_well_formed_listed_deliveries(frames):
 def test_daily_coverage_counts(frames):
     files, grids = frames
     rows = feed.daily_coverage(files, grids).collect()
+    # The file named for minute 60 names no real time, so it is left out of the daily figures.
     assert [(r["network"], r["date"], r["listed"], r["delivered"], r["landable"]) for r in rows] == [
-        ("R00", dt.date(2024, 4, 9), 6, 6, 2)
+        ("R00", dt.date(2024, 4, 9), 5, 6, 2)
     ]
     assert abs(rows[0]["coverage"] - 2 / 144) < 1e-12
