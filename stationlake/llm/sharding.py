@@ -37,7 +37,6 @@ def find_borders(rows: DataFrame, shards: int = SHARDS, tolerance: float = TOLER
     The bytes below a border differ from the even share by at most ``tolerance`` shards, or by
     half of the row or tie that lies across it.
     """
-    spark = rows.sparkSession
     total = rows.agg(F.sum("size")).first()[0] or 0
     allowed = tolerance * total / shards
     borders: dict[int, int] = {}
@@ -55,10 +54,11 @@ def find_borders(rows: DataFrame, shards: int = SHARDS, tolerance: float = TOLER
         sums = inside.groupBy(prefix.alias("prefix"), digit.alias("digit")).agg(F.sum("size").alias("bytes"))
         upto = F.sum("bytes").over(Window.partitionBy("prefix").orderBy("digit"))
         order = {p: n for n, p in enumerate(sorted({p for _, p, _ in open_borders}))}
-        targets = spark.createDataFrame([(i, order[p], float(t)) for i, p, t in open_borders],
-                                        "border int, prefix int, target double")
-        found = (sums.withColumn("upto", upto).join(F.broadcast(targets), "prefix")
-                 .where("target > upto - bytes AND target <= upto").collect())
+        targets = F.array(*[F.struct(F.lit(i).alias("border"), F.lit(order[p]).alias("prefix"),
+                                     F.lit(float(t)).alias("target")) for i, p, t in open_borders])
+        found = sums.withColumn("upto", upto).withColumn("targets", targets).selectExpr(
+            "digit", "bytes", "upto",
+            "inline(filter(targets, t -> t.prefix = prefix AND t.target > upto - bytes AND t.target <= upto))").collect()
         known = {i: (p, t) for i, p, t in open_borders}
         open_borders = []
         left = 128 - DIGIT_BITS * (level + 1)
