@@ -36,13 +36,17 @@ class WordEncoder:
     """Token ids of whole texts, as little-endian bytes, for tokenizers that never join over a blank.
 
     Each distinct word is tokenised once and remembered. Plain words are remembered in lower case
-    without the stops and commas behind them, which this tokenizer always splits off.
+    without the stops and commas behind them, which this tokenizer always splits off, and need none
+    of its other splitting rules.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
@@ -54,26 +58,25 @@ class WordEncoder:
 
     def learn(self, words: set[str]) -> None:
         stems = {word: plain_stem(word) for word in words}
-        plain = sorted({stem for stem in stems.values() if stem}.difference(self.known))
+        plain = list({stem for stem in stems.values() if stem}.difference(self.known))
         for start in range(0, len(plain), 2_000):
             part = plain[start : start + 2_000]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            edges = np.searchsorted(np.array(found.word_ids), np.arange(len(part) + 1))
-            for word, first, last in zip(part, edges, edges[1:]):
-                self.known[word] = ids[first:last].tobytes()
-        rest = sorted({word[len(stem):] for word, stem in stems.items()}.difference(self.known))
+            found = self.plain.encode(" ".join(part), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            edges = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(part) + 1))).tolist()
+            self.known.update(zip(part, [ids[a:b] for a, b in zip(edges, edges[1:])]))
+        composed = [(word, stem, word[len(stem):]) for word, stem in stems.items() if word != stem]
+        rest = list({tail for _, _, tail in composed}.difference(self.known))
         for text, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
             self.known[text] = np.array(found.ids, "<u4").tobytes()
-        for word, stem in stems.items():
-            if stem:
-                self.known[word] = self.known[stem] + self.known[word[len(stem):]]
+        known = self.known
+        known.update({word: known[stem] + known[tail] for word, stem, tail in composed if stem})
 
 
 def plain_stem(word: str) -> str:
     """The word without final stops and commas, in lower case; empty unless it is all Latin letters."""
     stem = word.rstrip(".,").lower()
-    return stem if stem.isalpha() and max(stem) < "\u0250" else ""
+    return stem if stem.isalpha() and (stem.isascii() or max(stem) < "\u0250") else ""
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
