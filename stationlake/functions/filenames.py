@@ -19,7 +19,7 @@ def parse_file_time(token: str | Column) -> Column:
         t.substr(1, 4), F.lit("-"), t.substr(5, 2), F.lit("-"), t.substr(7, 2), F.lit(" "),
         t.substr(9, 2), F.lit(":"), t.substr(11, 2), F.lit(":00"),
     )
-    return F.when(t.rlike(r"^[0-9]{12}$"), text.try_cast("timestamp_ntz"))
+    return F.when(t.rlike(r"\A[0-9]{12}\z"), text.try_cast("timestamp_ntz"))
 
 
 def lake_key(ts: str | Column) -> Column:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+(\.0+)?$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_TEXT = r"\A-?[0-9]+(\.0+)?\z"
+DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
+TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(col: str | Column) -> Column:

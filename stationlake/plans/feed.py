@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.filenames import file_time_token, lake_key, parse_file_time
-from stationlake.functions.time import micros_between
+from stationlake.functions.time import micros_between, obs_time
 from stationlake.operators.grid import grid_cells, malformed
 from stationlake.operators.rows import distinct_rows
 from stationlake.session import shared_dir
@@ -188,8 +188,8 @@ def weather_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_lake_partitions(rows: DataFrame) -> DataFrame:
-    """Add the UTC snapshot-time partition columns of the lake (one partition per snapshot)."""
-    t = F.col("datetime")
+    """Add the UTC partition columns of the lake: the snapshot time, else the observation time."""
+    t = obs_time()
     return rows.withColumns(
         {
             "p_year": F.year(t),
@@ -202,8 +202,11 @@ def with_lake_partitions(rows: DataFrame) -> DataFrame:
 
 
 def land(rows: DataFrame, lake: str) -> str:
-    """File observation rows in the lake under their snapshot time; landing a snapshot again replaces only it."""
-    partitioned = with_lake_partitions(rows.where(F.col("datetime").isNotNull()))
+    """File observation rows in the lake under their time; landing a snapshot again replaces only it.
+
+    Rows without any time are kept in a partition of their own.
+    """
+    partitioned = with_lake_partitions(rows)
     # A rebalance by snapshot keeps each snapshot in few files; adaptive execution splits a
     # snapshot too large for one task (even one made of copies of a single row) and merges
     # small ones, without a sampling pass over the input.

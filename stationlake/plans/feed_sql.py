@@ -133,7 +133,7 @@ FROM landed l JOIN held h ON l.station = h.station AND l.datetime = h.datetime
 WHERE l.datetime IS NOT NULL
 """
 
-WEATHER_FEED_LAKE_SQL = f"WITH {LANDED} SELECT * FROM landed WHERE datetime IS NOT NULL"
+WEATHER_FEED_LAKE_SQL = f"WITH {LANDED} SELECT * FROM landed"
 
 LATEST_FEED_FILE_SQL = f"""
 WITH m AS (SELECT *, split_part(split_part(filename, '_', -1), '.', 1) AS tok FROM feed_files),

@@ -290,15 +290,16 @@ WAREHOUSE_OVERWRITE_SQL = f"WITH {_WAREHOUSE} SELECT * EXCLUDE (lt) FROM wh"
 
 LAKE_MONTH_SCAN_SQL = """
 SELECT * FROM observations
-WHERE datetime >= TIMESTAMP '2024-04-01 00:00:00' AND datetime < TIMESTAMP '2024-05-01 00:00:00'
+WHERE coalesce(datetime, make_timestamp(CAST(trunc(time / 1000) AS BIGINT)))
+  BETWEEN TIMESTAMP '2024-04-01 00:00:00' AND TIMESTAMP '2024-04-30 23:59:59.999999'
 """
 
 WEATHER_BACKFILL_SQL = f"""
 WITH {_WAREHOUSE},
-landed AS (SELECT * EXCLUDE (lt) FROM wh WHERE datetime IS NOT NULL),
+landed AS (SELECT * EXCLUDE (lt) FROM wh),
 touched AS (
   SELECT DISTINCT date FROM landed
-  WHERE datetime >= TIMESTAMP '2024-04-01 00:00:00' AND datetime < TIMESTAMP '2024-05-01 00:00:00'
+  WHERE obs_time >= TIMESTAMP '2024-04-01 00:00:00' AND obs_time < TIMESTAMP '2024-05-01 00:00:00'
 )
 SELECT * FROM landed WHERE date IN (SELECT date FROM touched)
 """

@@ -34,14 +34,12 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``; when that
     is unset the session's warehouse folder is used, which a cluster also keeps on
-    shared storage.
+    shared storage. The answer stays the same for the whole session, so streams find their
+    state again.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    context_dir = spark.sparkContext.getCheckpointDir()
-    if context_dir:
-        return context_dir.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

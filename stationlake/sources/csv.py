@@ -67,4 +67,4 @@ def read_csv_inferred(spark: SparkSession, paths: Sequence[str], source_column:
 
 def read_zone_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """The taxi zone lookup CSV with its declared types."""
-    return spark.read.option("header", True).schema(TAXI_ZONE_SCHEMA).csv(path)
+    return spark.read.options(header=True, multiLine=True, quote='"', escape='"').schema(TAXI_ZONE_SCHEMA).csv(path)

@@ -1,11 +1,12 @@
 """Incremental landing of feed deliveries and incremental warehouse loads.
 
 ``land_deliveries`` streams delivered snapshot-grid files into the partitioned
-lake. Each micro-batch takes the latest delivery per file name, skips
-deliveries older than the one already landed (a small ``_landed`` table of
-file name and delivery time kept beside the lake), and replaces only the
-snapshot partitions it lands. Replaying a batch lands the same partitions
-again, so the job is safe to retry.
+lake. Each micro-batch rebuilds the snapshots it touches from the latest
+deliveries of all their files, so the lake does not depend on how deliveries
+fall into batches: another network's file keeps its rows, and a malformed
+redelivery removes the rows it supersedes. Files that the listing does not name
+yet are remembered in a small ``_waiting`` table beside the lake and retried by
+later runs.
 
 ``load_warehouse`` streams the lake into the warehouse table. A re-landed
 snapshot arrives as a new file, so appending would double it; instead each
@@ -17,57 +18,61 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from stationlake.functions.filenames import file_time_token, parse_file_time
 from stationlake.functions.time import AMSTERDAM
 from stationlake.plans import feed
 from stationlake.plans.warehouse import warehouse_rows
 from stationlake.sinks import writers
-from stationlake.sources.lake import lake_schema
+from stationlake.sources.lake import LAKE_PARTITIONS, lake_schema
 from stationlake.sources.schemas import OBSERVATION_SCHEMA, SNAPSHOT_GRID_SCHEMA
 
-LANDED_SCHEMA = StructType([StructField("filename", StringType()), StructField("created", TimestampNTZType())])
+WAITING_SCHEMA = StructType([StructField("filename", StringType())])
 
 
-def _landed_log(spark: SparkSession, lake: str) -> DataFrame:
-    path = f"{lake.rstrip('/')}/_landed"
-    try:
-        return spark.read.schema(LANDED_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], LANDED_SCHEMA)
-
-
-def land_batch(batch: DataFrame, listing: DataFrame, lake: str) -> None:
-    """Land one batch of deliveries; older deliveries than those already landed are ignored."""
-    spark = batch.sparkSession
-    latest = feed.latest_deliveries(batch).where(~F.col("_malformed"))
-    done = _landed_log(spark, lake).groupBy("filename").agg(F.max("created").alias("_done"))
-    fresh = latest.join(done, "filename", "left").where(
-        F.col("_done").isNull() | (F.col("created") > F.col("_done"))
-    ).drop("_done", "_malformed")
-    listed = listing.where(F.col("size") > 0).select("filename")
-    landable = fresh.join(listed, "filename", "left_semi").cache()
-    try:
-        rows = feed.flatten_deliveries(landable)
-        if rows.limit(1).count() > 0:
-            feed.land(rows, lake)
-            landable.select("filename", "created").write.mode("append").parquet(f"{lake.rstrip('/')}/_landed")
-    finally:
-        landable.unpersist()
+def land_snapshots(names: DataFrame, deliveries: DataFrame, listing: DataFrame, lake: str) -> None:
+    """Rebuild the lake partitions of the snapshots that the feed files ``names`` belong to."""
+    spark = names.sparkSession
+    token = file_time_token("filename")
+    touched = names.select(token.alias("_token"), parse_file_time(token).alias("datetime")).distinct()
+    snapshots = [r["datetime"] for r in touched.where("datetime IS NOT NULL").select("datetime").collect()]
+    theirs = deliveries.withColumn("_token", token).join(touched.select("_token"), "_token", "left_semi").drop("_token")
+    rows = feed.landed_rows(listing, theirs)
+    feed.land(rows, lake)
+    filled = {r["datetime"] for r in rows.select("datetime").distinct().collect()}
+    for time in snapshots:
+        if time not in filled:
+            keys = zip(LAKE_PARTITIONS, (time.year, time.month, time.day, time.hour, time.minute))
+            folder = "/".join([lake.rstrip("/"), *(f"{name}={value}" for name, value in keys)])
+            writers.replace_parquet(spark.createDataFrame([], OBSERVATION_SCHEMA), folder)
 
 
 def land_deliveries(spark: SparkSession, deliveries: str, listing: DataFrame, lake: str, checkpoint: str,
                     files_per_batch: int = 64) -> None:
     """Land every delivery file under ``deliveries`` not yet processed, then stop."""
+    waiting = f"{lake.rstrip('/')}/_waiting"
+    listed = listing.where(F.col("size") > 0).select("filename")
+    stored = spark.read.schema(SNAPSHOT_GRID_SCHEMA).parquet(deliveries)
+    spark.createDataFrame([], WAITING_SCHEMA).write.mode("append").parquet(waiting)
+    late = spark.read.schema(WAITING_SCHEMA).parquet(waiting).distinct().join(listed, "filename", "left_semi")
+    if not late.isEmpty():
+        land_snapshots(late, stored, listing, lake)
+
+    def land_batch(batch: DataFrame, _batch_id: int) -> None:
+        names = batch.select("filename")
+        names.join(listed, "filename", "left_anti").distinct().write.mode("append").parquet(waiting)
+        land_snapshots(names, stored, listing, lake)
+
     stream = (
         spark.readStream.schema(SNAPSHOT_GRID_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "36500d")
         .parquet(deliveries)
     )
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: land_batch(batch, listing, lake))
+        .foreachBatch(land_batch)
         .trigger(availableNow=True)
         .start()
     )
@@ -101,7 +106,7 @@ def load_warehouse(spark: SparkSession, lake: str, table: str, checkpoint: str,
     stream = (
         spark.readStream.schema(lake_schema())
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "36500d")
         .option("ignoreMissingFiles", "true")
         .option("pathGlobFilter", "*.parquet")
         .parquet(lake)

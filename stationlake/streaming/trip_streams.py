@@ -19,7 +19,7 @@ def trip_stream(spark: SparkSession, source: str, files_per_batch: int = 64) ->
     return (
         spark.readStream.schema(RAW_TRIP_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "36500d")
         .parquet(source)
     )
 

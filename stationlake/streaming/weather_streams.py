@@ -24,7 +24,7 @@ def observation_stream(spark: SparkSession, source: str, files_per_batch: int =
     return (
         spark.readStream.schema(OBSERVATION_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "36500d")
         .parquet(source)
     )
 

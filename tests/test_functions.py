@@ -96,3 +96,12 @@ def test_lower_names(spark):
     clash = spark.createDataFrame([(1, 2)], "A int, a2 int").toDF("A", "a")
     with pytest.raises(ValueError):
         lower_names(clash)
+
+
+def test_text_ending_in_a_line_break_does_not_fit(spark):
+    from stationlake.functions.filenames import parse_file_time
+    from stationlake.functions.parsing import parse_integer
+
+    df = spark.createDataFrame([("1\n", "202404010000\n"), ("1", "202404010000")], "n string, t string")
+    rows = df.select(parse_integer("n", "int")[1].alias("ok"), parse_file_time("t").isNotNull().alias("timed")).collect()
+    assert [tuple(r) for r in rows] == [(False, False), (True, True)]

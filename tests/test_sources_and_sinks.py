@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake.functions.time import obs_time
 from stationlake.plans import feed, pipelines, weather
 from stationlake.sinks import writers
 from stationlake.sources import csv as csv_source
@@ -176,6 +177,30 @@ def test_incremental_landing_and_load_equal_batch(spark):
     assert_same_rows(loaded.collect(), warehouse_rows(held).collect())
 
 
+def test_landing_does_not_depend_on_batches(spark):
+    """One delivery per run: two networks in a snapshot, a late listing, then a malformed redelivery."""
+    work = tempfile.mkdtemp(prefix="landing-order-")
+    deliveries, lake_root = os.path.join(work, "deliveries"), os.path.join(work, "lake")
+    grids = tables.snapshot_grids(spark, f"{data_root()}/sf0.01")
+    first = grids.where(~feed.malformed(grids)).orderBy("filename", "created").limit(1)
+    second = first.withColumn("filename", F.regexp_replace("filename", "_R[0-9]+_", "_R98_"))
+    # Made up for the test: a redelivery whose temperatures miss a station.
+    broken = first.withColumn("created", F.expr("created + INTERVAL 1 DAY")).withColumn("ta", F.expr("slice(ta, 2, size(ta))"))
+    names = [first.first()["filename"], second.first()["filename"]]
+    listing = spark.createDataFrame([(n, 10) for n in names], "filename string, size long")
+    arrived = None
+    for number, (delivery, listed) in enumerate([(first, names), (second, names[:1]), (None, names), (broken, names)]):
+        if delivery is not None:
+            delivery.write.parquet(os.path.join(deliveries, f"d{number}"))
+            arrived = delivery if arrived is None else arrived.union(delivery)
+        known = listing.where(F.col("filename").isin(listed))
+        landing.land_deliveries(spark, deliveries + "/*", known, lake_root, os.path.join(work, "checkpoint"))
+        held = lake.read_lake(spark, lake_root).select(*OBSERVATION_SCHEMA.fieldNames())
+        expected = feed.landed_rows(known, arrived).collect()
+        assert expected
+        assert_same_rows(held.collect(), expected)
+
+
 def test_weather_views_pipeline_over_lake_slice(spark):
     data_dir = f"{data_root()}/sf0.01"
     lake_root = tempfile.mkdtemp(prefix="views-lake-")
@@ -226,8 +251,8 @@ def test_backfill_and_analysis_pipelines(spark):
     again = pipelines.weather_backfill_pipeline(spark, lake_root, 2024, 4, table="pipe.history").count()
     from stationlake.plans.warehouse import warehouse_rows
 
-    landed = tables.observations(spark, data_dir).where(F.col("datetime").isNotNull())
-    in_april = landed.where((F.col("datetime") >= "2024-04-01 00:00:00") & (F.col("datetime") < "2024-05-01 00:00:00"))
+    landed = tables.observations(spark, data_dir)
+    in_april = landed.where((obs_time() >= "2024-04-01 00:00:00") & (obs_time() < "2024-05-01 00:00:00"))
     dates = warehouse_rows(in_april).select("date").distinct()
     expected = warehouse_rows(landed).join(dates, "date", "left_semi").count()
     assert first == again == expected
