@@ -65,7 +65,7 @@ class WordEncoder:
             ids = np.array(found.ids, "<u4").tobytes()
             edges = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(part) + 1))).tolist()
             self.known.update(zip(part, [ids[a:b] for a, b in zip(edges, edges[1:])]))
-        composed = [(word, stem, word[len(stem):]) for word, stem in stems.items() if word != stem]
+        composed = [(word, stem, word[len(stem):]) for word, stem in stems.items() if not stem or word != stem]
         rest = list({tail for _, _, tail in composed}.difference(self.known))
         for text, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
             self.known[text] = np.array(found.ids, "<u4").tobytes()
