@@ -46,7 +46,7 @@ class NeighbourIndex:
         """Index every usable row of ``vectors``.
 
         Null, empty and zero vectors and those with a null, NaN or infinite component are left
-        out, and so are vectors whose length is not the most frequent one.
+        out, and so are vectors whose length is not the most frequent one. Repeated rows count once.
         """
         element = vectors.schema[vector].dataType.elementType.simpleString()
         kind = self.kind = "<f4" if element == "float" else "<f8"
@@ -60,8 +60,8 @@ class NeighbourIndex:
             & F.exists(vector, lambda x: x != 0))
         size = usable.groupBy(F.size(vector).alias("size")).count().orderBy(F.desc("count"), "size").first()
         usable = usable.where(F.size(vector) == (size["size"] if size else 0))
-        self.rows = written(usable.select(F.col(key).alias("id"), packed(F.transform(vector, lambda x: x + 0)).alias("vector")),
-                            "vectors")
+        vectors = usable.select(F.col(key).alias("id"), packed(F.transform(vector, lambda x: x + 0)).alias("vector"))
+        self.rows = written(vectors.distinct(), "vectors")
         self.nodes = written(self.rows.groupBy("vector").agg(F.min("id").alias("node")), "nodes")
         self.count = self.nodes.count()
         sample = self.nodes.orderBy(F.xxhash64("node"), "node").limit(LANDMARKS).toPandas()
@@ -148,12 +148,14 @@ class NeighbourIndex:
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """``(query_id, rank, id, score)``: the ``k`` best rows found for each row of ``queries(id, vector)``.
 
-        A query never finds the row with its own id. Queries are answered in blocks whose vectors
-        every task can hold.
+        A query never finds the row with its own id. An id with several vectors asks with the first
+        in byte order and is found by the best. Queries are answered in blocks whose vectors every
+        task can hold.
         """
         empty = queries.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
         if not self.count:
             return empty
+        queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
         blocks = -(-queries.count() // QUERY_BLOCK)
         found = [self.search_block(queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == n), k) for n in range(blocks)]
         for part in found:
@@ -201,7 +203,7 @@ class NeighbourIndex:
         order = Window.partitionBy("vector").orderBy("id")
         copies = self.rows.withColumn("copy", F.row_number().over(order)).where(F.col("copy") <= k + 1)
         copies = copies.join(self.nodes, "vector").select("node", "id")
-        found = state.join(copies, "node").where("id <> query_id").select("query_id", "id", "score")
+        found = state.join(copies, "node").where("id <> query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

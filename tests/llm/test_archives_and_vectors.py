@@ -30,7 +30,7 @@ def test_nearest_vectors_against_brute_force(spark):
     values[100:140] = values[0]
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(values)]
     unusable = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [None] * 8), (904, [float("inf")] * 8)]
-    index = neighbours.NeighbourIndex(spark.createDataFrame(rows + unusable, "vec_id long, embedding array<float>"))
+    index = neighbours.NeighbourIndex(spark.createDataFrame(rows + rows[:60] * 8 + unusable, "vec_id long, embedding array<float>"))
     found = index.search(index.rows.where("id % 20 = 0"), 5).collect()
     exact = values.astype(np.float64)
     for query in range(0, 400, 20):
