@@ -2,8 +2,8 @@
 
 Points are placed in latitude/longitude cells. Each round, every unresolved
 point compares itself only with the points in the cells within ``r`` rings of
-its own cell. A candidate is certain once its distance is below a lower bound on
-the distance to any point outside those rings; unresolved points retry with the
+its own cell. Its candidates are certain once the farthest of them is nearer than a
+lower bound on the distance to any point outside those rings; unresolved points retry with the
 ring radius doubled until the rings cover the globe, where the search is
 exhaustive. Dense regions resolve in the first round; only isolated points
 widen their search.
@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.operators.ranking import top_k_per_group
 from stationlake.session import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0
@@ -57,8 +58,8 @@ def _outside_bound_km(r: int, cell_deg: float, n_rows: int, n_cols: int, radius_
 
 
 def nearest_neighbours(points: DataFrame, cell_deg: float = 1.0,
-                       radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """For each ``(id, lat, lon)`` point: its nearest other point and the distance.
+                       radius_km: float = EARTH_RADIUS_KM, k: int = 1) -> DataFrame:
+    """For each ``(id, lat, lon)`` point: its ``k`` nearest other points (fewer if fewer exist) and their distances.
 
     Ties go to the smaller id. Points with no other point are left out. Returns
     ``id, nearest_id, distance_km``.
@@ -90,16 +91,16 @@ def nearest_neighbours(points: DataFrame, cell_deg: float = 1.0,
         candidates = probes.join(
             others, (F.col("_pr") == F.col("_ocr")) & (F.col("_pc") == F.col("_occ"))
         ).where(F.col("_oid") != F.col("id"))
-        best = candidates.groupBy("id", "lat", "lon", "_cr", "_cc").agg(
-            F.min(F.struct(
-                great_circle_km(F.col("lat"), F.col("lon"), F.col("_olat"), F.col("_olon"), radius_km).alias("d"),
-                F.col("_oid").alias("o"),
-            )).alias("_best")
+        distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("_olat"), F.col("_olon"), radius_km)
+        best = top_k_per_group(
+            candidates.select("id", "lat", "lon", "_cr", "_cc", F.col("_oid").alias("nearest_id"), distance.alias("distance_km")),
+            ["id"], [F.col("distance_km").asc(), F.col("nearest_id").asc()], k,
         )
         bound = F.lit(float("inf")) if covers_all else _outside_bound_km(r, cell_deg, n_rows, n_cols, radius_km)
-        settled = best.where(F.col("_best.d") < bound).select(
-            "id", F.col("_best.o").alias("nearest_id"), F.col("_best.d").alias("distance_km")
-        ).checkpoint()
+        whole = Window.partitionBy("id")
+        certain = (F.max("distance_km").over(whole) < bound) & ((F.count("*").over(whole) == k) | F.lit(covers_all))
+        settled = best.withColumn("_certain", certain).where("_certain").select(
+            "id", "nearest_id", "distance_km").checkpoint()
         found.append(settled)
         if covers_all:
             break

@@ -77,7 +77,7 @@ def latest_deliveries(grids: DataFrame) -> DataFrame:
     """The latest delivery (greatest ``created``) of each file name, with a ``_malformed`` flag."""
     flagged = grids.withColumn("_malformed", malformed(grids))
     latest = grids.groupBy("filename").agg(F.max("created").alias("created"))
-    return flagged.join(latest, ["filename", "created"], "left_semi").dropDuplicates(["filename", "created"])
+    return flagged.join(latest, ["filename", "created"], "left_semi")
 
 
 def backlog(files: DataFrame, grids: DataFrame) -> DataFrame:
@@ -88,10 +88,10 @@ def backlog(files: DataFrame, grids: DataFrame) -> DataFrame:
     listed = files.select("filename", "size", F.lit(True).alias("_listed"))
     joined = listed.join(state, "filename", "full")
     reason = (
-        F.when(F.col("_listed") & F.col("_latest").isNull(), "no payload")
+        F.when(F.col("_listed").isNull(), "unlisted")
+        .when(F.col("_latest").isNull(), "no payload")
         .when(F.col("_latest._bad"), "malformed")
-        .when(F.col("_listed") & (F.col("size") == 0), "empty")
-        .when(F.col("_listed").isNull(), "unlisted")
+        .when(F.col("size") == 0, "empty")
     )
     return joined.select("filename", reason.alias("reason")).where(F.col("reason").isNotNull())
 

@@ -45,10 +45,10 @@ latest AS (SELECT filename, arg_max(bad, created) AS bad FROM g GROUP BY 1),
 j AS (SELECT coalesce(f.filename, l.filename) AS filename, f.filename IS NOT NULL AS listed, f.size,
              l.filename IS NOT NULL AS delivered, l.bad
       FROM feed_files f FULL JOIN latest l ON f.filename = l.filename)
-SELECT filename, CASE WHEN listed AND NOT delivered THEN 'no payload'
+SELECT filename, CASE WHEN NOT listed THEN 'unlisted'
+                      WHEN NOT delivered THEN 'no payload'
                       WHEN bad THEN 'malformed'
-                      WHEN listed AND size = 0 THEN 'empty'
-                      WHEN NOT listed THEN 'unlisted' END AS reason
+                      WHEN size = 0 THEN 'empty' END AS reason
 FROM j WHERE (listed AND NOT delivered) OR bad OR (listed AND size = 0) OR NOT listed
 """
 

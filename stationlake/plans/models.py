@@ -229,15 +229,23 @@ def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast(valid: DataFrame, history_days: int = 28, forecast_date=None) -> DataFrame:
-    """Expected pickups per (zone, hour) on ``forecast_date`` (default: the day after the last pickup date).
+    """Expected pickups per (zone, hour) on ``forecast_date`` (default: the day after the data ends).
+
+    The data ends with the last pickup inside the month its file is named for, so a stray date
+    does not move the forecast. Trips without a file name all count.
 
     The hourly mean over the trailing ``history_days`` days (days without trips
     count as zero) is scaled by how busy the forecast's weekday is relative to
     the average day in that window.
     """
-    dated = valid.select("PULocationID", trips.pickup_date().alias("d"), F.hour("lpep_pickup_datetime").alias("hour"))
+    in_month = F.lit(True)
+    if "source_file" in valid.columns:
+        in_month = F.contains("source_file", F.date_format("lpep_pickup_datetime", "yyyy-MM"))
+    dated = materialised(valid.groupBy(
+        "PULocationID", trips.pickup_date().alias("d"), F.hour("lpep_pickup_datetime").alias("hour"), in_month.alias("in_month")
+    ).agg(F.count(F.lit(1)).alias("n")))
     if forecast_date is None:
-        last = dated.agg(F.max("d").alias("d")).first()["d"]
+        last = dated.where("in_month").agg(F.max("d").alias("d")).first()["d"]
         if last is None:
             return dated.select(
                 "PULocationID", F.col("d").alias("forecast_date"), "hour", F.lit(0.0).alias("expected_pickups")
@@ -245,10 +253,10 @@ def demand_forecast(valid: DataFrame, history_days: int = 28, forecast_date=None
         forecast_date = last.fromordinal(last.toordinal() + 1)
     start = F.date_sub(F.lit(forecast_date), history_days)
     window = dated.where((F.col("d") >= start) & (F.col("d") < F.lit(forecast_date)))
-    per_hour = window.groupBy("PULocationID", "hour").agg(F.count(F.lit(1)).alias("n"))
+    per_hour = window.groupBy("PULocationID", "hour").agg(F.sum("n").alias("n"))
     target = window.where(F.weekday("d") == F.weekday(F.lit(forecast_date)))
-    day_stats = target.agg(F.count(F.lit(1)).alias("t"), F.countDistinct("d").alias("days")).first()
-    total = window.count()
+    day_stats = target.agg(F.sum("n").alias("t"), F.countDistinct("d").alias("days")).first()
+    total = window.agg(F.sum("n")).first()[0]
     # One number for the whole forecast: how busy the target weekday is against the average day.
     factor = 1.0
     if day_stats["days"] and total:

@@ -20,7 +20,7 @@ from stationlake.operators.lookup import lookup_join
 from stationlake.operators.ranking import global_top_k, top_k_per_group
 from stationlake.operators.regression import two_feature_fit
 from stationlake.operators.rows import FP_HI, FP_LO, keep_rows, with_fingerprint
-from stationlake.session import shared_dir
+from stationlake.session import ensure_checkpoint_dir, run_scoped_path, shared_dir
 from stationlake.sinks import writers
 from stationlake.sources import tables
 from stationlake.sources.schemas import TRIP_COLUMNS, TRIP_TYPES
@@ -153,7 +153,7 @@ def valid_trips_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_picked_up_on_day(spark: SparkSession, data_dir: str, day: str = "2019-09-18") -> DataFrame:
     """Typed trips picked up on one calendar day (zone-less), repeats kept."""
-    return trips_on_day(typed(spark, data_dir), day)
+    return trips_on_day(typed_on_day(spark, data_dir, day), day)
 
 
 def normalized_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +355,11 @@ def trips_on_day(trips: DataFrame, day: str = "2019-09-18") -> DataFrame:
     return trips.where((p >= start) & (p < end))
 
 
+def typed_on_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """Typed trips whose pickup text starts with ``day``; the scan skips and never parses the others."""
+    return parse_trips(tables.trip_records(spark, data_dir).where(F.col("lpep_pickup_datetime").startswith(day)))
+
+
 def count_on_day(trips: DataFrame, day: str = "2019-09-18") -> DataFrame:
     """Number of trips picked up on ``day``; one row, 0 when none."""
     return trips_on_day(trips, day).agg(F.count(F.lit(1)).alias("trips"))
@@ -362,7 +367,7 @@ def count_on_day(trips: DataFrame, day: str = "2019-09-18") -> DataFrame:
 
 def trip_count_on_day(spark: SparkSession, data_dir: str, day: str = "2019-09-18") -> DataFrame:
     """Typed trips picked up on one calendar day (zone-less), repeats included."""
-    return count_on_day(typed(spark, data_dir), day)
+    return count_on_day(typed_on_day(spark, data_dir, day), day)
 
 
 def longest_trip(trips: DataFrame) -> DataFrame:
@@ -510,8 +515,13 @@ def month_frames(raw: DataFrame, files: Sequence[str]) -> list[DataFrame]:
 def quarter_rows(raw: DataFrame, files: Sequence[str] = QUARTER_FILES) -> DataFrame:
     """The cleaned quarter: typed, with passengers and distance, pickup date added, names lower-cased."""
     stacked = union_months(month_frames(raw, files))
-    kept = valid_trips(parse_trips(stacked)).withColumn("lpep_pickup_date", pickup_date())
-    return lower_names(kept.drop("source_file"), blanks_to_underscores=True)
+    return cleaned(parse_trips(stacked).drop("source_file"))
+
+
+def cleaned(typed_trips: DataFrame) -> DataFrame:
+    """Typed trips with passengers and distance, their pickup date, and lower-case names."""
+    kept = valid_trips(typed_trips).withColumn("lpep_pickup_date", pickup_date())
+    return lower_names(kept, blanks_to_underscores=True)
 
 
 def month_rows(raw: DataFrame, file: str = MONTH_FILE) -> DataFrame:
@@ -524,16 +534,21 @@ def taxi_quarter_etl(spark: SparkSession, data_dir: str, table: str = "trips.gre
                      jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """Load the last quarter of 2020, keep trips with passengers and distance, and publish them.
 
-    Rejected rows go to a quarantine dataset. The cleaned rows are written once as
+    The rows are parsed once and stored with their verdict. Rejected rows go to a quarantine dataset. The cleaned rows are written once as
     Parquet (replacing earlier output); the database table is then replaced from
     that Parquet, so the cleaning runs once for both sinks.
     """
     root = output_root(spark)
     parquet_target = parquet_target or f"{root}/green_taxi.parquet"
     quarantine_target = quarantine_target or f"{root}/quarantine/green_taxi_quarter.parquet"
-    raw = tables.trip_records(spark, data_dir)
-    writers.replace_parquet(rejected_trips(union_months(month_frames(raw, QUARTER_FILES))), quarantine_target)
-    writers.replace_parquet(quarter_rows(raw), parquet_target)
+    raw = union_months(month_frames(tables.trip_records(spark, data_dir), QUARTER_FILES))
+    checked_target = run_scoped_path(spark, "stationlake", "checked-trips")
+    _with_parsed(raw)[0].write.parquet(checked_target)
+    checked = spark.read.parquet(checked_target)
+    writers.replace_parquet(checked.where(F.col(FAILED_COLUMN).isNotNull()).select(*raw.columns, FAILED_COLUMN),
+                            quarantine_target)
+    accepted = checked.where(F.col(FAILED_COLUMN).isNull()).select(*[F.col(f"_typed_{c}").alias(c) for c in TRIP_COLUMNS])
+    writers.replace_parquet(cleaned(accepted), parquet_target)
     published = spark.read.parquet(parquet_target)
     if jdbc_url:
         writers.replace_jdbc_table(published, jdbc_url, table, jdbc_properties)
@@ -627,3 +642,34 @@ def flow_balance(trips: DataFrame) -> DataFrame:
 def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips' pickups and drop-offs per zone and calendar date, with the net inflow."""
     return flow_balance(valid(spark, data_dir))
+
+
+def trips_under_way(trips: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """Per pickup borough and date with a pickup: the most trips under way at once, and when first.
+
+    Pickups add one and drop-offs take one away. Changes are summed per second first, so a day of
+    one borough is at most 86,400 rows; each day starts with what earlier days left under way.
+    """
+    ensure_checkpoint_dir(trips.sparkSession)
+    rides = trips.where(F.col("lpep_dropoff_datetime") > F.col("lpep_pickup_datetime"))
+    named = with_zone(rides.select("PULocationID", "lpep_pickup_datetime", "lpep_dropoff_datetime"), zone_table,
+                      "PULocationID", fields=(("Borough", "borough"),))
+    ends = named.selectExpr("borough", """inline(array(
+        struct(lpep_pickup_datetime AS t, 1 AS change, 1 AS begun), struct(lpep_dropoff_datetime AS t, -1 AS change, 0 AS begun)))""")
+    moments = ends.groupBy("borough", "t").agg(F.sum("change").alias("change"), F.sum("begun").alias("begun")).checkpoint()
+    days = moments.groupBy("borough", F.col("t").cast("date").alias("date")).agg(
+        F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+    earlier = Window.partitionBy("borough").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.withColumn("change", F.coalesce(F.sum("change").over(earlier), F.lit(0))).select(
+        "borough", F.col("date").cast("timestamp_ntz").alias("t"), "change", "begun")
+    steps = moments.select("borough", "t", "change", F.lit(0).alias("begun")).unionByName(carried).withColumn(
+        "date", F.col("t").cast("date"))
+    day = Window.partitionBy("borough", "date")
+    running = steps.withColumns({"peak_trips": F.sum("change").over(day.orderBy("t")), "begun": F.max("begun").over(day)})
+    top = top_k_per_group(running.where("begun > 0"), ["borough", "date"], [F.col("peak_trips").desc(), F.col("t").asc()], 1)
+    return top.select("borough", "date", "peak_trips", F.col("t").alias("peak_at"))
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many taxis each borough needs: the most valid trips under way at once on each date."""
+    return trips_under_way(valid(spark, data_dir), zones(spark, data_dir))

@@ -279,3 +279,24 @@ ends AS (
 SELECT zone_id, trip_date, sum(p) AS pickups, sum(o) AS dropoffs, sum(o) - sum(p) AS net_inflow
 FROM ends GROUP BY 1, 2
 """
+
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH {PARSED},
+r AS (
+  SELECT z."Borough" AS borough, v.lpep_pickup_datetime AS a, v.lpep_dropoff_datetime AS b
+  FROM valid v LEFT JOIN taxi_zones z ON z."LocationID" = v."PULocationID"
+  WHERE v.lpep_dropoff_datetime > v.lpep_pickup_datetime
+),
+days AS (SELECT DISTINCT borough, CAST(a AS DATE) AS date FROM r),
+-- The number under way only grows at a pickup, so the peak is at one or at midnight.
+moments AS (
+  SELECT borough, date, CAST(date AS TIMESTAMP) AS t FROM days
+  UNION SELECT borough, CAST(a AS DATE), a FROM r
+),
+counts AS (
+  SELECT m.borough, m.date, m.t, count(r.a) AS n
+  FROM moments m LEFT JOIN r ON r.borough IS NOT DISTINCT FROM m.borough AND r.a <= m.t AND r.b > m.t
+  GROUP BY 1, 2, 3
+)
+SELECT borough, date, max(n) AS peak_trips, arg_max(t, (n, -epoch_us(t))) AS peak_at FROM counts GROUP BY 1, 2
+"""

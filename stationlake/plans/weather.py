@@ -16,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.time import AMSTERDAM, epoch_micros, local_date, local_hour, local_minute, obs_time
+from stationlake.functions.time import AMSTERDAM, epoch_micros, local_date, local_hour, local_minute, micros_between, obs_time
+from stationlake.operators.lookup import lookup_join
 from stationlake.operators.ranking import top_k_per_group
 from stationlake.operators.rows import FP_HI, FP_LO, distinct_rows, with_fingerprint
 from stationlake.operators.spatial import nearest_neighbours
 from stationlake.operators.timeline import BUCKET, CONTEXT, ORDER_KEY, network_grid, with_lookback_copies
 from stationlake.plans import warehouse
+from stationlake.session import ensure_checkpoint_dir
 from stationlake.sources import tables
 from stationlake.sources.schemas import MEASURES
 
@@ -187,7 +189,9 @@ def dewpoint_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_check(observations: DataFrame, bounds: dict = MEASURE_BOUNDS) -> DataFrame:
     """Per station and measure over distinct rows: present values outside the inclusive bounds."""
     names = list(bounds)
-    rows = distinct_rows(observations, ["station", *[measure(m).alias(m) for m in names]], keys=["station"])
+    outside = " OR ".join(f"(NOT isnan(`{m}`) AND `{m}` NOT BETWEEN {lo}D AND {hi}D)" for m, (lo, hi) in bounds.items())
+    # Equal rows pass or fail together, so only failing rows need their repeats removed.
+    rows = distinct_rows(observations.where(outside), ["station", *[measure(m).alias(m) for m in names]], keys=["station"])
     aggs = []
     for i, m in enumerate(names):
         lo, hi = bounds[m]
@@ -340,16 +344,13 @@ def spells(observations: DataFrame, step_micros: int = TEN_MINUTES_MICROS) -> Da
     rows = timed(observations).select("station", "obs_time", F.when(d1h > 0, d1h).alias("d1h"))
     placed = with_lookback_copies(rows, "obs_time", step_micros)
     # Aggregate per time before the window's shuffle: copies of a row collapse map-side.
-    rainy = (
-        placed.groupBy("station", BUCKET, CONTEXT, ORDER_KEY, "obs_time")
-        .agg(F.max("d1h").alias("d1h"))
-        .where(F.col("d1h").isNotNull())
-    )
+    times = placed.groupBy("station", BUCKET, CONTEXT, ORDER_KEY, "obs_time").agg(F.max("d1h").alias("d1h"))
     in_bucket = Window.partitionBy("station", BUCKET).orderBy(ORDER_KEY, CONTEXT)
-    previous = F.lag(ORDER_KEY).over(in_bucket)
-    starts = rainy.withColumn(
+    previous = F.lag(F.when(F.col("d1h").isNotNull(), F.col(ORDER_KEY))).over(in_bucket)
+    # Dry times stay until the starts are set: one between two rainy times ends the spell.
+    starts = times.withColumn("_before", previous).where(F.col("d1h").isNotNull()).withColumn(
         "_start",
-        F.when(~F.col(CONTEXT) & (previous.isNull() | (previous != F.col(ORDER_KEY) - step_micros)), F.col("obs_time")),
+        F.when(~F.col(CONTEXT) & (F.col("_before").isNull() | (F.col("_before") != F.col(ORDER_KEY) - step_micros)), F.col("obs_time")),
     )
     running = Window.partitionBy("station", BUCKET).orderBy(ORDER_KEY, CONTEXT).rowsBetween(
         Window.unboundedPreceding, 0
@@ -386,9 +387,8 @@ def rolling_hour_mean(observations: DataFrame, window_micros: int = HOUR_MICROS)
     """Trailing one-hour mean temperature per station and time, windowed per station and UTC day."""
     rows = timed_distinct(observations, [measure("ta").alias("ta")])
     placed = with_lookback_copies(rows, "obs_time", window_micros)
-    # One shuffle by (station, day bucket) serves both the per-time sums and the window.
-    clustered = placed.repartition("station", BUCKET)
-    per_time = clustered.groupBy("station", BUCKET, CONTEXT, ORDER_KEY, "obs_time").agg(
+    # Sums per time are partly formed before the shuffle, so a busy station sends few rows.
+    per_time = placed.groupBy("station", BUCKET, CONTEXT, ORDER_KEY, "obs_time").agg(
         F.sum("ta").alias("_sum"), F.count("ta").alias("_n")
     )
     frame = (
@@ -456,9 +456,8 @@ def temperature_anomalies(spark: SparkSession, data_dir: str, zone: str = AMSTER
 
 def temperature_quantiles(observations: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact counts and approximate median and 95th percentile of temperature per station."""
-    rows = distinct_rows(observations, ["station", measure("ta").alias("ta")], keys=["station"]).where(
-        F.col("ta").isNotNull()
-    )
+    present = observations.where(measure("ta").isNotNull())
+    rows = distinct_rows(present, ["station", measure("ta").alias("ta")], keys=["station"])
     q = F.percentile_approx("ta", [0.5, 0.95], accuracy)
     return rows.groupBy("station").agg(F.count(F.lit(1)).alias("values"), q.alias("_q")).select(
         "station", "values", F.col("_q")[0].alias("ta_p50"), F.col("_q")[1].alias("ta_p95")
@@ -493,8 +492,8 @@ def sunniest_stations_per_day(spark: SparkSession, data_dir: str, zone: str = AM
 
 def rose(observations: DataFrame) -> DataFrame:
     """Counts and shares of 30-degree direction sectors and speed bands per station over distinct rows."""
-    rows = distinct_rows(observations, ["station", measure("dd").alias("dd"), measure("ff").alias("ff")],
-                         keys=["station"]).where(F.col("dd").isNotNull() & F.col("ff").isNotNull())
+    present = observations.where(measure("dd").isNotNull() & measure("ff").isNotNull())
+    rows = distinct_rows(present, ["station", measure("dd").alias("dd"), measure("ff").alias("ff")], keys=["station"])
     sector = F.floor(F.pmod(F.col("dd") + 15, F.lit(360.0)) / 30).cast("int")
     ff = F.col("ff")
     band = F.when(ff < 2, 0).when(ff < 5, 1).when(ff < 10, 2).otherwise(3)
@@ -537,6 +536,51 @@ def nearest_station_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_pairs(tables.observations(spark, data_dir))
 
 
+def neighbour_check(observations: DataFrame, neighbours: int = 3, zone: str = AMSTERDAM) -> DataFrame:
+    """Per station and local date: mean temperature against that of the nearest stations at the same times."""
+    points = station_positions(observations).withColumnRenamed("station", "id")
+    near = nearest_neighbours(points, k=neighbours).select(F.col("id").alias("station"), F.col("nearest_id").alias("_near"))
+    ta = timed(observations).groupBy("station", "obs_time").agg(F.max(measure("ta")).alias("ta")).where("ta IS NOT NULL")
+    theirs = lookup_join(ta.withColumnRenamed("station", "_of"), near, F.col("_of") == F.col("_near"), "inner").groupBy(
+        "station", "obs_time").agg(F.avg("ta").alias("_near_ta"))
+    return ta.join(theirs, ["station", "obs_time"]).groupBy("station", local_date("obs_time", zone).alias("date")).agg(
+        F.count("*").alias("compared"), F.avg("ta").alias("ta_mean"), F.avg("_near_ta").alias("neighbour_ta_mean"))
+
+
+def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily temperature beside its three nearest neighbours', to reveal drifting sensors."""
+    return neighbour_check(tables.observations(spark, data_dir))
+
+
+# --- latest values ---------------------------------------------------------------------------
+
+
+def latest_values(observations: DataFrame, measures: tuple = tuple(MEASURES)) -> DataFrame:
+    """Per station and measure: the latest value present, when it was observed and its age in minutes.
+
+    Two scans with small shuffles: first each measure's latest time, then the largest value at
+    that time. Age counts from the latest time of the whole table.
+    """
+    ensure_checkpoint_dir(observations.sparkSession)
+    rows, quoted = timed(observations), [f"`{m}`" for m in measures]
+    latest = rows.groupBy(F.col("station").alias("_station")).agg(F.max("obs_time").alias("_newest"), *[
+        F.expr(f"max(CASE WHEN {q} IS NOT NULL AND NOT isnan({q}) THEN obs_time END) AS _t{i}") for i, q in enumerate(quoted)
+    ]).checkpoint()
+    newest = latest.agg(F.max("_newest").cast("string")).first()[0]
+    at = lookup_join(rows, latest, F.col("station").eqNullSafe(F.col("_station")), "inner")
+    wide = at.groupBy("station").agg(*[
+        F.expr(f"max(CASE WHEN obs_time = _t{i} AND NOT isnan({q}) THEN {q} END) AS _v{i}") for i, q in enumerate(quoted)
+    ], *[F.max(f"_t{i}").alias(f"_t{i}") for i in range(len(quoted))])
+    entries = ", ".join(f"named_struct('column_name', '{m}', 'value', _v{i}, 'observed_at', _t{i})" for i, m in enumerate(measures))
+    age = micros_between("observed_at", F.lit(newest).cast("timestamp_ntz")) / 60_000_000
+    return wide.selectExpr("station", f"inline(array({entries}))").withColumn("age_minutes", age)
+
+
+def latest_station_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's latest value of every measure and its age, for a live board and to find dead sensors."""
+    return latest_values(tables.observations(spark, data_dir))
+
+
 # --- extremes ---------------------------------------------------------------------------------
 
 

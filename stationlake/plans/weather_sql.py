@@ -313,3 +313,45 @@ SELECT m.station, m.month, m.fx_max,
        m.observations
 FROM m
 """
+
+
+def _latest_station_values_sql() -> str:
+    from stationlake.sources.schemas import MEASURES
+
+    parts = [
+        f"SELECT s.station, '{m}' AS column_name, max(p.v) AS value, any_value(p.obs_time) AS observed_at "
+        f"FROM (SELECT DISTINCT station FROM t) s LEFT JOIN (SELECT station, obs_time, \"{m}\" AS v FROM t "
+        f"WHERE \"{m}\" IS NOT NULL AND NOT isnan(\"{m}\") QUALIFY rank() OVER (PARTITION BY station ORDER BY obs_time DESC) = 1) p "
+        "ON p.station IS NOT DISTINCT FROM s.station GROUP BY 1"
+        for m in MEASURES
+    ]
+    return (f"WITH {_TIMED} SELECT *, date_diff('microsecond', observed_at, (SELECT max(obs_time) FROM t)) / 60000000.0 "
+            "AS age_minutes FROM (" + "\nUNION ALL\n".join(parts) + ")")
+
+
+LATEST_STATION_VALUES_SQL = _latest_station_values_sql()
+
+NEIGHBOUR_TEMPERATURE_CHECK_SQL = f"""
+WITH {_TIMED},
+p AS (
+  SELECT station, arg_min(lat, (-epoch_us(obs_time), lat, lon)) AS lat,
+         arg_min(lon, (-epoch_us(obs_time), lat, lon)) AS lon
+  FROM t WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+  GROUP BY 1
+),
+near AS (
+  SELECT a.station, b.station AS other FROM p a JOIN p b ON a.station <> b.station
+  QUALIFY row_number() OVER (PARTITION BY a.station ORDER BY
+    asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2)
+      + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))), b.station) <= 3
+),
+v AS (
+  SELECT station, obs_time, any_value(CAST(lt AS DATE)) AS date, max(ta) AS ta
+  FROM t WHERE ta IS NOT NULL AND NOT isnan(ta) GROUP BY 1, 2
+),
+n AS (
+  SELECT near.station, v.obs_time, avg(v.ta) AS ta FROM near JOIN v ON v.station = near.other GROUP BY 1, 2
+)
+SELECT v.station, v.date, count(*) AS compared, avg(v.ta) AS ta_mean, avg(n.ta) AS neighbour_ta_mean
+FROM v JOIN n ON n.station = v.station AND n.obs_time = v.obs_time GROUP BY 1, 2
+"""

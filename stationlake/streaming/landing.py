@@ -16,13 +16,16 @@ batch finds the local dates it touches, rebuilds those dates from the lake
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stationlake.functions.filenames import file_time_token, parse_file_time
-from stationlake.functions.time import AMSTERDAM
+from stationlake.functions.time import AMSTERDAM, local_date, obs_time
 from stationlake.plans import feed
+from stationlake.plans.loads import CALENDAR, reported, with_calendar
 from stationlake.plans.warehouse import warehouse_rows
 from stationlake.sinks import writers
 from stationlake.sources.lake import LAKE_PARTITIONS, lake_schema
@@ -154,3 +157,46 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_warehouse(spark, f"{home}/lake", f"{home}/warehouse", f"{home}/checkpoint-load")
     columns = [*OBSERVATION_SCHEMA.fieldNames(), "obs_time", "date", "hour", "minute"]
     return spark.read.parquet(f"{home}/warehouse").select(*columns)
+
+
+def load_history(spark: SparkSession, source: str, table: str, checkpoint: str, zone: str = AMSTERDAM,
+                 files_per_batch: int = 256) -> None:
+    """Bring the date-partitioned dataset ``table`` up to date with new observation files under ``source``.
+
+    Each batch rebuilds the local dates it touches from all files, so late rows join their date and
+    a repeated batch changes nothing. Rows without any time form a date of their own.
+    """
+
+    def load_batch(batch: DataFrame, _batch_id: int) -> None:
+        day = local_date(obs_time(), zone)
+        dates = [r[0] for r in batch.select(day.alias("date")).distinct().collect()]
+        known = [d for d in dates if d]
+        wanted = day.isNull() if None in dates else F.lit(False)
+        if known:
+            # The first condition reaches the scan; a local date lies within a day of its UTC times.
+            lo, hi = (F.lit(d).cast("timestamp_ntz") for d in (min(known) - timedelta(1), max(known) + timedelta(2)))
+            wanted = wanted | ((F.col("datetime").isNull() | F.col("datetime").between(lo, hi)) & day.isin(known))
+        rows = with_calendar(spark.read.schema(OBSERVATION_SCHEMA).parquet(source).where(wanted), zone)
+        writers.write_partitions(rows.hint("rebalance", "date"), table, ["date"])
+
+    stream = (
+        spark.readStream.schema(OBSERVATION_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
+        .parquet(source)
+    )
+    stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_batch).trigger(
+        availableNow=True).start().awaitTermination()
+
+
+def incremental_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the full weather history current as observation files arrive; returns the history."""
+    from stationlake.sources.tables import table_glob
+    from stationlake.streaming.results import stream_home
+
+    source = table_glob(data_dir, "observations")
+    home = stream_home(spark, "incremental_weather_load", source)
+    empty = with_calendar(spark.createDataFrame([], OBSERVATION_SCHEMA))
+    empty.write.mode("append").partitionBy("date").parquet(f"{home}/warehouse")
+    load_history(spark, source, f"{home}/warehouse", f"{home}/checkpoint")
+    return reported(spark.read.schema(empty.schema).parquet(f"{home}/warehouse"), *CALENDAR)

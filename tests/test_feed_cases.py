@@ -32,7 +32,7 @@ def frames(spark):
         grid(name(20), later, [[1.5], [2.0]], [[NAN], [0.0]]),  # changes one ta and one D1H cell
         grid(name(30), c, [[1.0]]),                             # malformed: ta shorter than the station axis
         grid(name(40), c, [[1.0], [2.0]]),                      # listed with size 0
-        grid(name(50), c, [[1.0], [2.0]]),                      # not listed
+        grid(name(50), c, [[1.0]]),                             # not listed, and malformed
         grid(name(0), c, [[NAN], [NAN]], [[NAN], [NAN]]),       # redelivered, then malformed
         grid(name(0), later, [[1.0]]),
     ]

@@ -71,3 +71,12 @@ def test_demand_forecast_matches_a_steady_history(spark):
     df = spark.createDataFrame(rows, "lpep_pickup_datetime timestamp_ntz, PULocationID int")
     got = {(r["PULocationID"], r["hour"]): r["expected_pickups"] for r in models.demand_forecast(df).collect()}
     assert abs(got[(7, 8)] - 3.0) < 1e-9 and abs(got[(7, 17)] - 1.0) < 1e-9
+
+
+def test_a_stray_date_does_not_move_the_forecast(spark):
+    # Made-up trips: one a day, and one whose date lies far outside its file's month.
+    rows = [(dt.datetime(2020, 10, d, 8), 7, "green_tripdata_2020-10.csv.gz") for d in range(1, 29)]
+    stray = [(dt.datetime(2041, 1, 1, 8), 9, "green_tripdata_2020-10.csv.gz")]
+    schema = "lpep_pickup_datetime timestamp_ntz, PULocationID int, source_file string"
+    plain, with_stray = (sorted(models.demand_forecast(spark.createDataFrame(r, schema)).collect()) for r in (rows, rows + stray))
+    assert plain == with_stray and plain[0]["forecast_date"] == dt.date(2020, 10, 29)
