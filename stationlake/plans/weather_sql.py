@@ -128,13 +128,14 @@ RAIN_SPELLS_SQL = f"""
 WITH {_TIMED},
 r AS (
   SELECT station, obs_time, max(CASE WHEN D1H > 0 AND NOT isnan(D1H) THEN D1H END) AS d1h
-  FROM t GROUP BY 1, 2 HAVING max(CASE WHEN D1H > 0 AND NOT isnan(D1H) THEN D1H END) IS NOT NULL
+  FROM t GROUP BY 1, 2
 ),
 g AS (
   SELECT *, sum(brk) OVER (PARTITION BY station ORDER BY obs_time) AS grp FROM (
-    SELECT *, CASE WHEN lag(obs_time) OVER (PARTITION BY station ORDER BY obs_time)
+    SELECT *, CASE WHEN lag(CASE WHEN d1h IS NOT NULL THEN obs_time END) OVER (PARTITION BY station ORDER BY obs_time)
                         = obs_time - INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS brk
     FROM r)
+  WHERE d1h IS NOT NULL
 )
 SELECT station, min(obs_time) AS spell_start, max(obs_time) AS spell_end, count(*) AS snapshots,
        max(d1h) AS max_d1h

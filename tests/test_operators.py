@@ -186,3 +186,24 @@ def test_keep_rows_treats_null_as_false(spark):
     df = spark.createDataFrame([(1, True), (2, False), (3, None), (4, True)], "id int, ok boolean")
     assert sorted(r["id"] for r in keep_rows(df, F.col("ok")).collect()) == [1, 4]
     assert keep_rows(df, F.col("ok")).columns == ["id", "ok"]
+
+
+def test_a_dry_time_between_two_steps_ends_a_rain_spell(spark):
+    rows = [{"station": "1", "datetime": t(10, m), "D1H": rain} for m, rain in ((0, 5.0), (5, 0.0), (10, 7.0), (20, 8.0))]
+    got = sorted((r["spell_start"], r["spell_end"], r["snapshots"]) for r in weather.spells(obs_rows(spark, rows)).collect())
+    assert got == [(t(10), t(10), 1), (t(10, 10), t(10, 20), 2)]
+
+
+def test_several_nearest_neighbours_against_brute_force(spark):
+    rng = random.Random(11)
+    points = [(f"p{i:02d}", rng.uniform(50, 54), rng.uniform(3, 7)) for i in range(40)] + [("far", -60.0, 170.0)]
+
+    def distance(a, b):
+        la, lb = math.radians(a[1]), math.radians(b[1])
+        h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin(math.radians(b[2] - a[2]) / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(h))
+
+    found = nearest_neighbours(spark.createDataFrame(points, "id string, lat double, lon double"), k=3).collect()
+    for p in points:
+        best = sorted((distance(p, q), q[0]) for q in points if q is not p)[:3]
+        assert sorted(r["nearest_id"] for r in found if r["id"] == p[0]) == sorted(q for _, q in best)
