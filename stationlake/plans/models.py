@@ -36,14 +36,15 @@ from stationlake.sources import tables
 NOWCAST_FEATURES = ("D1H", "R1H", "rh", "ta", "td", "ff", "fx", "p0", "pp", "vv", "n", "Q1H", "dd")
 
 
-def with_filled(df: DataFrame, cols, suffix: str = "_i") -> DataFrame:
+def with_filled(df: DataFrame, cols, suffix: str = "_i", medians_of: DataFrame | None = None) -> DataFrame:
     """Add ``<col>_i`` copies of ``cols`` with missing values set to the column's approximate median.
 
+    The medians are those of ``medians_of`` (by default ``df``): the training rows, where others are held out.
     A column with no values at all is filled with 0.0, so a sensor that a whole
     network lacks does not stop training.
     """
     cols = list(cols)
-    medians = df.agg(*[F.percentile_approx(c, 0.5, 1000).alias(c) for c in cols]).first()
+    medians = (df if medians_of is None else medians_of).agg(*[F.percentile_approx(c, 0.5, 1000).alias(c) for c in cols]).first()
     return df.withColumns(
         {f"{c}{suffix}": F.coalesce(F.col(c).cast("double"), F.lit(float(medians[c] if medians[c] is not None else 0.0)))
          for c in cols}
@@ -110,8 +111,8 @@ def materialised(df: DataFrame) -> DataFrame:
 
 def rain_nowcast(observations: DataFrame) -> DataFrame:
     """Train on the earlier part of the time span and score the later part."""
-    examples = materialised(with_filled(nowcast_examples(observations), NOWCAST_FEATURES))
-    train, test = nowcast_split(examples)
+    examples = materialised(nowcast_examples(observations))
+    train, test = nowcast_split(with_filled(examples, NOWCAST_FEATURES, medians_of=nowcast_split(examples)[0]))
     model = nowcast_pipeline().fit(balanced_weights(train))
     scored = model.transform(test)
     return scored.select(
@@ -208,8 +209,9 @@ def tip_pipeline() -> Pipeline:
 def tip_classification(valid: DataFrame, zone_table: DataFrame, holdout_buckets: int = 5) -> DataFrame:
     """Train on four fifths of the card trips and score the held-out fifth."""
     numeric = ["trip_distance", "fare_amount", "duration_minutes", "hour", "weekday"]
-    examples = materialised(with_filled(tip_examples(valid, zone_table), numeric))
+    examples = materialised(tip_examples(valid, zone_table))
     in_test = F.pmod(F.col("_h"), F.lit(holdout_buckets)) == 0
+    examples = with_filled(examples, numeric, medians_of=examples.where(~in_test))
     model = tip_pipeline().fit(examples.where(~in_test))
     scored = model.transform(examples.where(in_test))
     return scored.select(
