@@ -27,9 +27,9 @@ RECORD_SCHEMA = ("record_id string, type string, target_uri string, concurrent_t
                  "payload_digest string, payload_bytes long, fields map<string,string>, payload binary")
 
 
-def record_id(kind: str, key: str) -> Column:
-    """A repeatable ``urn:uuid`` for the record of one kind about one page."""
-    digest = F.md5(F.concat(F.lit(kind + ":"), F.col(key).cast("string")).cast("binary"))
+def record_id(kind: str, row: str) -> Column:
+    """A repeatable ``urn:uuid`` for the record of one kind about one row."""
+    digest = F.md5(F.concat(F.lit(kind + ":"), F.col(row).cast("string")).cast("binary"))
     return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "<urn:uuid:$1-$2-$3-$4-$5>")
 
 
@@ -46,19 +46,23 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
     A null page is an empty payload. Of pages with equal payloads of at least
     ``LEAST_REVISIT_BYTES`` bytes the one with the smallest key is the response, the others are
-    revisits of it. Line breaks in an address are percent-encoded.
+    revisits of it. Rows that share a key are archived each for itself, and a row without a key is
+    a response only if no equal page has one. Line breaks in an address are percent-encoded.
+    ``pages`` is read twice and should be a stored table, so that its rows keep their numbers.
     """
     address = F.replace(F.replace(F.coalesce(F.col(url), F.lit("about:blank")), F.lit("\r"), F.lit("%0D")),
                         F.lit("\n"), F.lit("%0A"))
     payload = F.coalesce(F.col(html), F.lit(""))
-    pages = pages.select(F.col(key).alias("key"), address.alias("url"), payload.alias("html")).withColumns({
+    pages = pages.select(F.col(key).alias("key"), address.alias("url"), payload.alias("html"),
+                         F.monotonically_increasing_id().alias("row")).withColumns({
         "digest": F.sha2(F.col("html").cast("binary"), 256), "bytes": F.octet_length("html")})
     repeated = (pages.where(F.col("bytes") >= LEAST_REVISIT_BYTES).groupBy("digest")
-                .agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+                .agg(F.min(F.struct(F.isnull("key"), "key", "row"))["row"].alias("first"), F.count("*").alias("n"))
+                .where("n > 1").drop("n"))
     pages = pages.join(repeated, "digest", "left").withColumn(
         "_date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-    revisit = F.col("first").isNotNull() & (F.col("first") != F.col("key"))
-    own = record_id("response", "key")
+    revisit = F.col("first").isNotNull() & (F.col("first") != F.col("row"))
+    own = record_id("response", "row")
     head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("bytes").cast("string"), F.lit("\r\n\r\n"))
     target = ("WARC-Target-URI", F.col("url"))
@@ -68,10 +72,10 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         ("WARC-Refers-To", F.when(revisit, record_id("response", "first"))),
         ("WARC-Profile", F.when(revisit, F.lit(PROFILE))))
-    request = record(F.lit("request"), record_id("request", "key"), F.lit("GET / HTTP/1.1\r\n\r\n"),
+    request = record(F.lit("request"), record_id("request", "row"), F.lit("GET / HTTP/1.1\r\n\r\n"),
                      "application/http; msgtype=request", target, ("WARC-Concurrent-To", own))
-    metadata = record(F.lit("metadata"), record_id("metadata", "key"),
-                      F.concat(F.lit("page: "), F.col("key").cast("string"), F.lit("\r\n")),
+    metadata = record(F.lit("metadata"), record_id("metadata", "row"),
+                      F.coalesce(F.concat(F.lit("page: "), F.col("key").cast("string"), F.lit("\r\n")), F.lit("")),
                       "application/warc-fields", target, ("WARC-Concurrent-To", own))
     records = pages.select(F.explode(F.array(request, response, metadata)).alias("value"))
     records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option(

@@ -24,6 +24,17 @@ def test_archive_round_trip(spark):
     assert captures["9"].response.payload_bytes == len(page.encode()) and captures["5"].response.payload_bytes == 0
 
 
+def test_pages_without_or_with_repeated_ids_are_all_archived(spark):
+    page = "<p>same</p>" * 20
+    rows = [(None, "http://a", page), (4, "http://b", page), (4, "http://b", page), (None, None, "x"), (None, None, "x")]
+    path = run_scoped_path(spark, "archive-test")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    captures = warc.assemble_captures(warc.read_records(spark, path)).collect()
+    assert len(captures) == 5 and all(len(r.requests) == len(r.metadata) == 1 for r in captures)
+    assert sorted((r.metadata[0].fields.get("page", ""), r.response.type) for r in captures) == [
+        ("", "response"), ("", "response"), ("", "revisit"), ("4", "response"), ("4", "revisit")]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     random = np.random.default_rng(0)
     values = random.normal(size=(400, 8)).astype(np.float32)
