@@ -194,10 +194,17 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
 
 def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
                             shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without those that repeat one with a smaller key."""
-    groups = near_duplicate_groups(documents, key, text, shingle_words, max_bits)
-    repeats = groups.where(F.col(key) > F.col("component_id")).select(F.col(key).alias("_repeat"))
-    return documents.join(repeats, F.col(key) == F.col("_repeat"), "left_anti")
+    """One document of each near-duplicate group: the one with the smallest key.
+
+    Of rows that share this key one stays, and a row without a key only if the whole group has none.
+    ``documents`` is read twice and should be a stored table, so that its rows keep their numbers.
+    """
+    numbered = documents.withColumn("_row", F.monotonically_increasing_id())
+    places = numbered.select(F.struct(F.isnull(key).alias("last"), F.col(key).alias("key"), "_row").alias("place"),
+                             F.col(text).alias("text"))
+    groups = near_duplicate_groups(places, "place", "text", shingle_words, max_bits)
+    repeats = groups.where("place > component_id").select("place._row")
+    return numbered.join(repeats, "_row", "left_anti").select(*documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,6 +128,14 @@ def test_near_duplicates_against_brute_force(spark, odd):
     assert simhash.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    first, second = prose(ENGLISH, 1, 90), prose(GERMAN, 2, 90)
+    rows = [(3, first), (3, first), (None, first), (5, first), (None, second), (None, second), (3, prose(ENGLISH, 8, 90))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.without_near_duplicates(documents).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(3, first), (3, rows[-1][1]), (0, second)])
+
+
 def test_large_leaves_are_split_without_losing_links(spark):
     values = np.unique(np.random.default_rng(1).integers(0, 2**12, 800))
     distinct = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
