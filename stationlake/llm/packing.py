@@ -194,7 +194,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Every piece of every document with its sequence and its place there."""
     pieces = written(tokenized_pieces(documents, tokenizer or tokenizer_path()), "pieces")
-    return pack(pieces, ["doc_id", "piece"])
+    return pack(pieces, ["doc_id", "piece", "ids_crc32"])
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
