@@ -5,6 +5,10 @@ each by the closest of a few random landmarks) and is refined by NN-descent: the
 vector, and vectors that have it as a neighbour, are compared with each other, since a neighbour of
 a neighbour is likely a neighbour. Queries keep a beam of their best vectors so far and follow the
 graph from the best unvisited ones until none is left in the beam. Equal vectors are one node.
+
+Small groups of close vectors have no links to the outside, so a query must start inside its own
+group: it starts from the node equal to it and that node's neighbours, from some nodes of the block
+it falls into in every grouping (their number grows with the table), and from the landmarks.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ BLOCK_ROWS = 2_048
 REVERSE = 16
 DESCENTS = 2
 LANDMARKS = 1_024
+ENTRIES = 64
 BEAM = 100
 EXPANDED = 20
 QUERY_BLOCK = 100_000
@@ -69,30 +74,46 @@ class NeighbourIndex:
         self.graph = self.build() if self.count else None
 
     def build(self) -> DataFrame:
+        self.guides = self.chosen_guides()
+        placed = self.placed(self.nodes, "node")
+        self.sizes = written(placed.groupBy("grouping", "block").agg(F.count("*").alias("n")), "blocks")
+        entry = F.pmod(F.xxhash64("grouping", "node"), F.ceil(F.col("n") / ENTRIES)) == 0
+        self.entries = written(placed.drop("vector").join(self.sizes, ["grouping", "block"]).where(entry).drop("n"), "entries")
         graph = written(top(self.block_neighbours().distinct(), "node", "other", NEIGHBOURS), "graph")
         for _ in range(DESCENTS if self.count > BLOCK_ROWS else 0):
             graph = written(top(graph.union(self.local_joins(graph)).distinct(), "node", "other", NEIGHBOURS), "graph")
         return graph
 
-    def block_neighbours(self) -> DataFrame:
-        """Exact neighbours inside blocks of vectors that share their closest landmarks."""
-        kind, blocks = self.kind, max(1.0, self.count / BLOCK_ROWS)
+    def chosen_guides(self) -> list[list[np.ndarray]]:
+        """For every grouping the random landmarks of each level that divide the vectors into blocks."""
+        blocks = max(1.0, self.count / BLOCK_ROWS)
         levels = int(np.ceil(np.log(blocks) / np.log(64))) or 1
-        width = int(np.ceil(blocks ** (1 / levels)))
+        self.width = width = int(np.ceil(blocks ** (1 / levels)))
         random = np.random.default_rng(3)
         known = self.landmarks[1]
-        guides = [[known[random.choice(len(known), min(width, len(known)), replace=False)] for _ in range(levels)]
-                  for _ in range(GROUPINGS if blocks > 1 else 1)]
+        return [[known[random.choice(len(known), min(width, len(known)), replace=False)] for _ in range(levels)]
+                for _ in range(GROUPINGS if blocks > 1 else 1)]
+
+    def placed(self, rows: DataFrame, key: str) -> DataFrame:
+        """``(grouping, block, key, vector)``: the block of each row of ``rows(key, vector)`` in every grouping."""
+        kind, guides, width = self.kind, self.guides, self.width
 
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
+                if batch.empty:
+                    continue
                 values = stacked(batch["vector"], kind)
                 for grouping, sets in enumerate(guides):
                     block = np.zeros(len(batch), np.int64)
                     for guide in sets:
                         block = block * width + (values @ guide.T).argmax(axis=1)
-                    yield pd.DataFrame({"grouping": grouping, "block": block, "node": batch["node"],
-                                        "vector": batch["vector"]})
+                    yield pd.DataFrame({"grouping": grouping, "block": block, key: batch[key], "vector": batch["vector"]})
+
+        return rows.select(key, "vector").mapInPandas(assign, f"grouping int, block long, {key} long, vector binary")
+
+    def block_neighbours(self) -> DataFrame:
+        """Exact neighbours inside blocks of vectors that share their closest landmarks."""
+        kind = self.kind
 
         def search(batch: pd.DataFrame) -> pd.DataFrame:
             values, ids = stacked(batch["vector"], kind), batch["node"].to_numpy()
@@ -106,10 +127,9 @@ class NeighbourIndex:
                                            "score": np.take_along_axis(scores, best, 1).ravel().round(5)}))
             return pd.concat(found) if found else pd.DataFrame({"node": [], "other": [], "score": []})
 
-        assigned = self.nodes.mapInPandas(assign, "grouping int, block long, node long, vector binary")
-        sizes = assigned.groupBy("grouping", "block").agg(F.count("*").alias("n"))
-        parts = sizes.select("grouping", "block", F.ceil(F.col("n") / (4 * BLOCK_ROWS)).alias("parts"))
-        dealt = assigned.join(parts, ["grouping", "block"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        parts = self.sizes.select("grouping", "block", F.ceil(F.col("n") / (4 * BLOCK_ROWS)).alias("parts"))
+        part = F.pmod(F.xxhash64("node"), "parts")
+        dealt = self.placed(self.nodes, "node").join(parts, ["grouping", "block"]).withColumn("part", part)
         return dealt.groupBy("grouping", "block", "part").applyInPandas(search, "node long, other long, score double")
 
     def local_joins(self, graph: DataFrame, kept: int = 6) -> DataFrame:
@@ -162,6 +182,16 @@ class NeighbourIndex:
             empty = empty.union(part)
         return empty
 
+    def first_nodes(self, queries: DataFrame) -> DataFrame:
+        """``(query_id, node)``: nodes near each query, found by its vector and by its blocks."""
+        alike = F.xxhash64("vector").alias("alike")
+        own = self.nodes.select("node", alike).join(F.broadcast(queries.select(F.col("id").alias("query_id"), alike)), "alike")
+        own = own.select("query_id", "node")
+        around = own.join(self.graph, "node").select("query_id", F.col("other").alias("node"))
+        inside = self.placed(queries.withColumnRenamed("id", "query_id"), "query_id").drop("vector").join(
+            self.entries, ["grouping", "block"]).select("query_id", "node")
+        return own.union(around).union(inside).distinct()
+
     def search_block(self, queries: DataFrame, k: int) -> DataFrame:
         spark, kind = queries.sparkSession, self.kind
         asked = queries.orderBy("id").toPandas()
@@ -188,13 +218,19 @@ class NeighbourIndex:
             top(self.graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score"),
                 "node", "other", REVERSE).select("node", "other")).distinct()
         links = written(both.select("node", F.col("other").alias("next")), "links")
-        state = written(queries.mapInPandas(start, "query_id long, node long, score double, visited boolean"), "beam")
+
+        def scored(pairs: DataFrame) -> DataFrame:
+            return pairs.join(self.nodes, "node").select(
+                "query_id", "node", score("query_id", "vector").alias("score"), F.lit(False).alias("visited"))
+
+        state = queries.mapInPandas(start, "query_id long, node long, score double, visited boolean")
+        state = state.union(scored(self.first_nodes(queries))).dropDuplicates(["query_id", "node"])
+        state = written(top(state, "query_id", "node", beam), "beam")
         while True:
             ahead = top(state.where("NOT visited"), "query_id", "node", EXPANDED)
             ahead = ahead.select("query_id", "node")
             reached = ahead.join(links, "node").select("query_id", F.col("next").alias("node")).distinct()
-            new = reached.join(state.select("query_id", "node"), ["query_id", "node"], "left_anti").join(self.nodes, "node")
-            new = new.select("query_id", "node", score("query_id", "vector").alias("score"), F.lit(False).alias("visited"))
+            new = scored(reached.join(state.select("query_id", "node"), ["query_id", "node"], "left_anti"))
             marked = state.join(ahead.withColumn("now", F.lit(True)), ["query_id", "node"], "left").select(
                 "query_id", "node", "score", (F.col("visited") | F.coalesce("now", F.lit(False))).alias("visited"))
             state = written(top(marked.union(new), "query_id", "node", beam), "beam")

@@ -50,3 +50,23 @@ def test_nearest_vectors_against_brute_force(spark):
         assert [r.id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)] == best
     empty = neighbours.NeighbourIndex(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert empty.search(index.rows, 5).count() == 0
+
+
+def test_queries_reach_their_own_group_of_close_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LANDMARKS", 16)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 500)
+    random = np.random.default_rng(1)
+    centres = random.normal(size=(100, 16))
+    values = np.repeat(centres / np.linalg.norm(centres, axis=1, keepdims=True), 40, axis=0)
+    values = (values + random.normal(size=values.shape) * 0.01).astype(np.float32)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(values)]
+    index = neighbours.NeighbourIndex(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    moved = (values[::40] + 0.01).astype("<f4")
+    between = spark.createDataFrame(
+        [(2_000_000 + i * 40, bytearray(v.tobytes())) for i, v in enumerate(moved)], "id long, vector binary")
+    members = index.rows.where("id % 40 = 0")
+    strangers = members.selectExpr("id + 1000000 AS id", "vector")
+    found = index.search(members.union(strangers).union(between), 10).collect()
+    own = [[r.id // 40 == r.query_id % 1_000_000 // 40 for r in found if r.query_id // 1_000_000 == n] for n in range(3)]
+    assert [len(o) for o in own] == [1_000] * 3
+    assert all(own[0]) and all(own[1]) and np.mean(own[2]) > 0.98
