@@ -128,7 +128,7 @@ class NeighbourIndex:
             return pd.concat(found) if found else pd.DataFrame({"node": [], "other": [], "score": []})
 
         parts = self.sizes.select("grouping", "block", F.ceil(F.col("n") / (4 * BLOCK_ROWS)).alias("parts"))
-        part = F.pmod(F.xxhash64("node"), "parts")
+        part = F.pmod(F.xxhash64("grouping", "node"), "parts")
         dealt = self.placed(self.nodes, "node").join(parts, ["grouping", "block"]).withColumn("part", part)
         return dealt.groupBy("grouping", "block", "part").applyInPandas(search, "node long, other long, score double")
 

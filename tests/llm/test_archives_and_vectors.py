@@ -70,3 +70,18 @@ def test_queries_reach_their_own_group_of_close_vectors(spark, monkeypatch):
     own = [[r.id // 40 == r.query_id % 1_000_000 // 40 for r in found if r.query_id // 1_000_000 == n] for n in range(3)]
     assert [len(o) for o in own] == [1_000] * 3
     assert all(own[0]) and all(own[1]) and np.mean(own[2]) > 0.98
+
+
+def test_parts_of_a_hot_block_are_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 25)
+    random = np.random.default_rng(2)
+    values = random.normal(size=(600, 16))
+    values[:200] = values[0] * 2 + random.normal(size=(200, 16)) * 0.01
+    values = values.astype(np.float32)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(values)]
+    index = neighbours.NeighbourIndex(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    scores = values[:200] @ values.T
+    scores[np.arange(200), np.arange(200)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :10]
+    linked = {(r.node, r.other) for r in index.graph.where("node < 200").collect()}
+    assert np.mean([(node, other) in linked for node in range(200) for other in best[node]]) > 0.95
