@@ -175,6 +175,17 @@ def test_licences(spark, odd):
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(50, 1, "Apache-2.0")]
 
 
+def test_short_licence_names_and_tags(spark):
+    lines = {"MIT License": "MIT", "Apache License, Version 2.0": "Apache-2.0", "SPDX-License-Identifier: MIT": "MIT",
+             "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "Released under the MIT License.": "MIT",
+             "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "SPDX-License-Identifier: Zlib": None, "a licence to drive": None}
+    texts = [prose(ENGLISH, n) for n in range(300)] + ["Apache License, Version 2.0"] * 30
+    documents = spark.createDataFrame([(n, t) for n, t in enumerate([*lines, *texts])], "doc_id long, text string")
+    found = {r.doc_id: r.family for r in licences.LicenceModel(documents).find(documents).collect()}
+    assert [found.get(n) for n in range(len(lines))] == list(lines.values())
+    assert set(found) - set(range(len(lines))) == set(range(len(lines) + 300, len(lines) + 330))
+
+
 def test_perspectives(spark):
     turns = spark.createDataFrame(
         [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 300, "ann", None),
