@@ -186,6 +186,20 @@ def test_short_licence_names_and_tags(spark):
     assert set(found) - set(range(len(lines))) == set(range(len(lines) + 300, len(lines) + 330))
 
 
+def test_versions_of_gnu_licences(spark):
+    terms = "under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    lines = {terms.format(""): "GPL", terms.format("Lesser "): "LGPL", terms.format("Affero "): "AGPL",
+             terms.format("") + "; either version 2 of the License, or": "GPL-2.0",
+             terms.format("") + ", either version 3 of the License, or": "GPL-3.0",
+             terms.format("Lesser ") + "; either version 2.1 of the License, or": "LGPL-2.1",
+             "GNU General Public License, version 2": "GPL-2.0", "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0"}
+    texts = [*lines, *(prose(ENGLISH, n) for n in range(300))]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.family for r in licences.LicenceModel(documents).find(documents).collect()}
+    assert found == dict(enumerate(lines.values()))
+
+
 def test_perspectives(spark):
     turns = spark.createDataFrame(
         [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 300, "ann", None),
