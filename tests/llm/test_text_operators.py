@@ -167,6 +167,19 @@ def test_decontamination_against_brute_force(spark, odd):
     assert decontamination.benchmark_passages(documents, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_large_benchmarks_are_searched_in_blocks(spark, monkeypatch):
+    items = [(n, prose(ENGLISH, n, 60)) for n in range(20)] + [(20, "Short Answer"), (None, "other thing")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [prose(GERMAN, 1) + "; " + items[n][1].upper() + " short answer, " + items[n + 1][1][40:] for n in range(19)]
+    documents = spark.createDataFrame([(n // 2, t) for n, t in enumerate([*texts, None, "clean text"])], "doc_id long, text string")
+    whole = sorted(map(repr, decontamination.benchmark_passages(documents, benchmark).collect()))
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(decontamination, "PIECE_WORDS", 15)
+    assert next(decontamination.benchmark_blocks(benchmark, 10))[0] > 2
+    assert sorted(map(repr, decontamination.benchmark_passages(documents, benchmark).collect())) == whole
+    assert [r.text for r in decontamination.without_passages(documents, benchmark).orderBy("text").collect()] == [None, "clean text"]
+
+
 def test_licences(spark, odd):
     notice = "Licensed under the Apache License, Version 2.0."
     documents = odd.select("doc_id", "text").union(spark.createDataFrame(
