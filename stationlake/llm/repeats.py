@@ -13,6 +13,7 @@ segments spread over tasks. This changes where windows are compared, never the r
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,14 +26,15 @@ from stationlake.llm.storage import table, written
 from stationlake.llm.suffixes import suffix_array
 
 WINDOW = 50
-PIECE_BYTES = 1 << 20
-SORTED_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
+SORTED_BYTES = 1 << 18
 BUCKET_BYTES = 1 << 27
 SEGMENT_WINDOWS = 64
 FREQUENT_SAMPLE = 5_000
 FREQUENT_SHARE = 0.02
 _LAST = np.iinfo(np.int64).max
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_FACTORS = [np.uint64(pow(0xD6E8FEB86659FD93, i, 1 << 64)) for i in range(1, 9)]
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
@@ -79,40 +81,49 @@ def segments(texts: list[bytes], window: int = WINDOW, frequent: np.ndarray | No
     return Segments(*map(np.concatenate, zip(*found)))
 
 
+@functools.lru_cache(maxsize=2)
+def powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.full(size, base, np.uint64))
+
+
 def piece_segments(pieces: list[tuple[int, int, bytes]], window: int, frequent: np.ndarray | None) -> Segments:
     data = np.frombuffer(b"".join(p[2] for p in pieces), np.uint8)
     sizes = np.array([len(p[2]) for p in pieces])
     ends = np.cumsum(sizes)
-    eights = np.zeros(len(data) - 7, np.uint64)
-    for i in range(8):
-        eights |= data[i : i + len(eights)].astype(np.uint64) << np.uint64(8 * i)
-    windows = len(data) - window + 1
+    eights = data.astype(np.uint64)
+    for i in (1, 2, 4):
+        eights = eights[:-i] | eights[i:] << np.uint64(8 * i)
     short, long = 8 * (window // 16), 8 * (window // 8)
-    grams = np.zeros(len(eights), np.uint64)
-    for at in range(0, short, 8):
-        grams = mixed(grams[: len(data) - at - 7] ^ eights[at:])
+    grams = gram_hashes(eights, short)
     anchor = smallest_within(grams, window - short + 1)
     if frequent is not None and len(frequent):
-        for at in range(short, long, 8):
-            grams = mixed(grams[: len(data) - at - 7] ^ eights[at:])
-        known = frequent[np.minimum(np.searchsorted(frequent, anchor), len(frequent) - 1)] == anchor
-        anchor = np.where(known, smallest_within(grams, window - long + 1), anchor)
-    piece = np.repeat(np.arange(len(pieces)), sizes)[:windows]
-    at = np.arange(windows)
-    whole = at + window <= ends[piece]
-    begins = whole & np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1])])
+        known = np.flatnonzero(frequent[np.minimum(np.searchsorted(frequent, anchor), len(frequent) - 1)] == anchor)
+        anchor[known] = smallest_within(gram_hashes(eights, long), window - long + 1)[known]
+    begins = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+    begins[(ends - sizes)[ends - sizes < len(begins)]] = True
     start = np.flatnonzero(begins)
-    last = np.minimum(np.append(start[1:], len(data)), ends[piece[start]] - window + 1)
-    parts = -(-(last - start) // SEGMENT_WINDOWS)
+    piece = np.searchsorted(ends, start, "right")
+    last = np.minimum(np.append(start[1:], len(begins)), ends[piece] - window + 1)
+    parts = np.maximum(-(-(last - start) // SEGMENT_WINDOWS), 0)
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    start, last = np.repeat(start, parts) + nth * SEGMENT_WINDOWS, np.repeat(last, parts)
+    start, last, piece = (np.repeat(values, parts) for values in (start, last, piece))
+    start = start + nth * SEGMENT_WINDOWS
     count = np.minimum(last - start, SEGMENT_WINDOWS)
-    powers = np.full(len(eights), _STEP)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(eights) * np.cumprod(powers))])
-    content = (sums[start + count + window - 8] - sums[start]) * np.cumprod(np.full(len(data), _BACK))[start]
+    size = max(PIECE_BYTES * 2 + window, len(data))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * powers(int(_STEP), size)[: len(grams)])])
+    content = (sums[start + count + window - short] - sums[start]) * powers(int(_BACK), size)[start]
     rows, offsets = np.array([p[0] for p in pieces]), np.array([p[1] for p in pieces])
-    inside = start - (ends - sizes)[piece[start]] + offsets[piece[start]]
-    return Segments(rows[piece[start]], inside, count, anchor[start], mixed(content ^ count.astype(np.uint64)))
+    inside = start - (ends - sizes)[piece] + offsets[piece]
+    return Segments(rows[piece], inside, count, anchor[start], mixed(content ^ count.astype(np.uint64)))
+
+
+def gram_hashes(eights: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every string of ``size`` bytes, a multiple of 8, from those of 8 bytes."""
+    count = len(eights) - size + 8
+    hashes = eights[:count] * _FACTORS[0]
+    for i in range(1, size // 8):
+        hashes += (eights[8 * i : 8 * i + count] ^ (eights[8 * i : 8 * i + count] >> np.uint64(31))) * _FACTORS[i % 8]
+    return mixed(hashes)
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:
@@ -158,9 +169,10 @@ def repeated_segments(documents: DataFrame, window: int, frequent: np.ndarray, b
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.sort_values("doc")
             found = segments(list(batch["text"]), window, frequent)
             doc = batch["doc"].to_numpy(np.int64)[found.row]
-            order = np.lexsort((doc, found.content))
+            order = np.argsort(found.content, kind="stable")
             doc, content, anchor = doc[order], found.content[order], found.anchor[order]
             single = changes(doc, content)
             doc, content, anchor = doc[single], content[single], anchor[single]
@@ -296,13 +308,15 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
         lists = [None if r is None else np.asarray(r, np.int64) for r in removed]
         at, place = matched(found, [None if r is None else r[::2] for r in lists])
         bits = np.concatenate([np.zeros(0, np.int64), *(r[1::2] for r in lists if r is not None)])[at].view(np.uint64)
-        results, edges = [], np.searchsorted(found.row[place], np.arange(len(texts) + 1))
-        for row, content in enumerate(texts):
-            own = slice(edges[row], edges[row + 1])
-            spans = removed_spans(found.start[place[own]], found.windows[place[own]], bits[own], window)
-            cuts = [0, *spans.ravel().tolist(), len(content)]
-            kept = b"".join([content[a:b] for a, b in zip(cuts[::2], cuts[1::2])])
-            results.append((kept, len(content), len(content) - len(kept), len(spans)))
+        held = Segments(*(column[place] for column in found))
+        row, start, end = removed_spans(held, bits, np.array([len(t) for t in texts], np.int64), window)
+        results, edges = [], np.searchsorted(row, np.arange(len(texts) + 1)).tolist()
+        start, end = start.tolist(), end.tolist()
+        for number, content in enumerate(texts):
+            own = slice(edges[number], edges[number + 1])
+            cuts = zip([0, *end[own]], [*start[own], len(content)])
+            kept = b"".join([content[a:b] for a, b in cuts])
+            results.append((kept, len(content), len(content) - len(kept), own.stop - own.start))
         return pd.DataFrame(results, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     joined = documents.withColumn("_doc", F.coalesce(F.col(key).cast("long"), F.lit(_LAST))).join(
@@ -311,15 +325,22 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     return joined.withColumn("repeats", keep(whole, "_removed")).select(*documents.columns, "repeats")
 
 
-def removed_spans(start: np.ndarray, windows: np.ndarray, bits: np.ndarray, window: int) -> np.ndarray:
-    """Maximal runs of bytes (start, end) that the marked windows of a text's segments cover."""
-    places = np.arange(SEGMENT_WINDOWS, dtype=np.uint64)
-    marked = ((bits[:, None] >> places) & np.uint64(1)).astype(bool) & (places < windows[:, None])
-    at = np.sort((start[:, None] + places.astype(np.int64))[marked])
-    if not len(at):
-        return np.zeros((0, 2), np.int64)
-    new = np.concatenate([[True], at[1:] > at[:-1] + window])
-    return np.stack([at[new], at[np.append(new[1:], True)] + window], axis=1)
+def removed_spans(found: Segments, bits: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Row, start and end of the maximal runs of bytes that the marked windows of segments cover."""
+    whole = bits == np.uint64(2**64 - 1)
+    part, at = np.nonzero((bits[~whole, None] >> np.arange(SEGMENT_WINDOWS, dtype=np.uint64)) & np.uint64(1))
+    row = np.concatenate([found.row[whole], found.row[~whole][part]])
+    # Texts are laid behind each other with gaps, so that no run reaches into the next text.
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    start = begins[row] + np.concatenate([found.start[whole], found.start[~whole][part] + at])
+    end = start + np.concatenate([found.windows[whole], np.ones(len(part), np.int64)]) + window - 1
+    order = np.argsort(start, kind="stable")
+    row, start, end = row[order], start[order], np.maximum.accumulate(end[order])
+    if not len(row):
+        return row, start, end
+    new = np.concatenate([[True], start[1:] > end[:-1]])
+    row, start, end = row[new], start[new], end[np.append(new[1:], True)]
+    return row, start - begins[row], end - begins[row]
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
