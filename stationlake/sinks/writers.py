@@ -119,6 +119,21 @@ def overwrite_table_partitions(df: DataFrame, table: str, partition_by: Sequence
     return table
 
 
+def empty_partitions(rows: DataFrame, table: str, column: str, values: Sequence) -> None:
+    """Leave no row in the partitions ``values`` of a catalog table, or of a dataset if ``table`` is a path.
+
+    ``rows`` is any DataFrame with the table's columns.
+    """
+    spark = rows.sparkSession
+    for value in values:
+        if "/" in table:
+            replace_parquet(rows.drop(column).limit(0), f"{table.rstrip('/')}/{column}={value}")
+        else:
+            names = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != column)
+            spark.sql(f"INSERT OVERWRITE {table} PARTITION (`{column}` = '{value}') SELECT {names} FROM {{rows}} LIMIT 0",
+                      rows=rows)
+
+
 def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> str:
     """Replace the schema-qualified table ``table`` of the database at ``url``; no index column is written."""
     df.write.jdbc(url, table, mode="overwrite", properties=properties or {})

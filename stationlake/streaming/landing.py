@@ -4,14 +4,16 @@
 lake. Each micro-batch rebuilds the snapshots it touches from the latest
 deliveries of all their files, so the lake does not depend on how deliveries
 fall into batches: another network's file keeps its rows, and a malformed
-redelivery removes the rows it supersedes. Files that the listing does not name
-yet are remembered in a small ``_waiting`` table beside the lake and retried by
-later runs.
+redelivery removes the rows it supersedes. Deliveries are kept by snapshot day in
+``_deliveries`` beside the lake, so a batch reads only the days it touches, however
+much was delivered before. Files that the listing does not name yet are remembered in
+a small ``_waiting`` table and retried by later runs.
 
 ``load_warehouse`` streams the lake into the warehouse table. A re-landed
 snapshot arrives as a new file, so appending would double it; instead each
 batch finds the local dates it touches, rebuilds those dates from the lake
-(a local date spans two UTC days) and replaces only those date partitions.
+(a local date spans two UTC days) and replaces only those date partitions. The dates
+come from the names of the new files, so a snapshot that lost all its rows counts too.
 """
 
 from __future__ import annotations
@@ -32,40 +34,52 @@ from stationlake.sources.lake import LAKE_PARTITIONS, lake_schema
 from stationlake.sources.schemas import OBSERVATION_SCHEMA, SNAPSHOT_GRID_SCHEMA
 
 WAITING_SCHEMA = StructType([StructField("filename", StringType())])
+KEPT_SCHEMA = StructType([*SNAPSHOT_GRID_SCHEMA.fields, StructField("p_day", StringType())])
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def land_snapshots(names: DataFrame, deliveries: DataFrame, listing: DataFrame, lake: str) -> None:
+def keep_deliveries(batch: DataFrame, batch_id: int, kept: str) -> None:
+    """File a batch's deliveries by snapshot day; a repeated batch replaces what it wrote before."""
+    day = F.substring(file_time_token("filename"), 1, 8)
+    rows = batch.withColumn("p_day", day).withColumn("p_batch", F.lit(batch_id))
+    writers.write_partitions(rows.hint("rebalance", "p_day"), kept, ["p_day", "p_batch"])
+
+
+def deliveries_of(spark: SparkSession, kept: str, tokens: list[str]) -> DataFrame:
+    """The kept deliveries of the snapshots with the given time tokens; only their days are read."""
+    rows = spark.read.schema(KEPT_SCHEMA).parquet(kept).where(F.col("p_day").isin(sorted({t[:8] for t in tokens})))
+    return rows.where(file_time_token("filename").isin(tokens)).drop("p_day")
+
+
+def land_snapshots(names: DataFrame, kept: str, listing: DataFrame, lake: str) -> None:
     """Rebuild the lake partitions of the snapshots that the feed files ``names`` belong to."""
     spark = names.sparkSession
     token = file_time_token("filename")
-    touched = names.select(token.alias("_token"), parse_file_time(token).alias("datetime")).distinct()
-    snapshots = [r["datetime"] for r in touched.where("datetime IS NOT NULL").select("datetime").collect()]
-    theirs = deliveries.withColumn("_token", token).join(touched.select("_token"), "_token", "left_semi").drop("_token")
-    rows = feed.landed_rows(listing, theirs)
+    touched = names.select(token.alias("token"), parse_file_time(token).alias("datetime")).distinct().collect()
+    rows = feed.landed_rows(listing, deliveries_of(spark, kept, [r["token"] for r in touched]))
     feed.land(rows, lake)
     filled = {r["datetime"] for r in rows.select("datetime").distinct().collect()}
-    for time in snapshots:
-        if time not in filled:
-            keys = zip(LAKE_PARTITIONS, (time.year, time.month, time.day, time.hour, time.minute))
-            folder = "/".join([lake.rstrip("/"), *(f"{name}={value}" for name, value in keys)])
-            writers.replace_parquet(spark.createDataFrame([], OBSERVATION_SCHEMA), folder)
+    for time in {r["datetime"] for r in touched} - filled - {None}:
+        keys = zip(LAKE_PARTITIONS, (time.year, time.month, time.day, time.hour, time.minute))
+        folder = "/".join([lake.rstrip("/"), *(f"{name}={value}" for name, value in keys)])
+        writers.replace_parquet(spark.createDataFrame([], OBSERVATION_SCHEMA), folder)
 
 
 def land_deliveries(spark: SparkSession, deliveries: str, listing: DataFrame, lake: str, checkpoint: str,
                     files_per_batch: int = 64) -> None:
     """Land every delivery file under ``deliveries`` not yet processed, then stop."""
-    waiting = f"{lake.rstrip('/')}/_waiting"
+    waiting, kept = (f"{lake.rstrip('/')}/{name}" for name in ("_waiting", "_deliveries"))
     listed = listing.where(F.col("size") > 0).select("filename")
-    stored = spark.read.schema(SNAPSHOT_GRID_SCHEMA).parquet(deliveries)
     spark.createDataFrame([], WAITING_SCHEMA).write.mode("append").parquet(waiting)
     late = spark.read.schema(WAITING_SCHEMA).parquet(waiting).distinct().join(listed, "filename", "left_semi")
     if not late.isEmpty():
-        land_snapshots(late, stored, listing, lake)
+        land_snapshots(late, kept, listing, lake)
 
-    def land_batch(batch: DataFrame, _batch_id: int) -> None:
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        keep_deliveries(batch, batch_id, kept)
         names = batch.select("filename")
         names.join(listed, "filename", "left_anti").distinct().write.mode("append").parquet(waiting)
-        land_snapshots(names, stored, listing, lake)
+        land_snapshots(names, kept, listing, lake)
 
     stream = (
         spark.readStream.schema(SNAPSHOT_GRID_SCHEMA)
@@ -90,34 +104,35 @@ def rebuild_dates(spark: SparkSession, lake: str, dates: list, table: str, zone:
     """
     if not dates:
         return
-    lo = min(dates)
-    hi = max(dates)
     lake_rows = spark.read.schema(lake_schema()).parquet(lake)
-    utc_day = F.make_date("p_year", "p_month", "p_day")
-    window = lake_rows.where(utc_day.between(F.date_sub(F.lit(lo), 1), F.date_add(F.lit(hi), 1)))
-    rows = warehouse_rows(window.select(*OBSERVATION_SCHEMA.fieldNames()), zone)
+    utc_days = sorted({day + timedelta(shift) for day in dates for shift in (-1, 0, 1)})
+    near = lake_rows.where(F.make_date("p_year", "p_month", "p_day").isin(utc_days))
+    rows = warehouse_rows(near.select(*OBSERVATION_SCHEMA.fieldNames()), zone)
     rebuilt = rows.where(F.col("date").isin(dates))
     if "/" in table:
         writers.write_partitions(rebuilt, table, ["date"])
     else:
         writers.overwrite_table_partitions(rebuilt, table, ["date"])
+    filled = {r["date"] for r in rebuilt.select("date").distinct().collect()}
+    writers.empty_partitions(rebuilt.limit(0), table, "date", sorted(set(dates) - filled))
 
 
 def load_warehouse(spark: SparkSession, lake: str, table: str, checkpoint: str, zone: str = AMSTERDAM,
                    files_per_batch: int = 256) -> None:
     """Bring the warehouse table up to date with every lake file not yet loaded, then stop."""
     stream = (
-        spark.readStream.schema(lake_schema())
+        spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", "36500d")
         .option("ignoreMissingFiles", "true")
         .option("pathGlobFilter", "*.parquet")
-        .parquet(lake)
+        .load(lake)
     )
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        touched = warehouse_rows(batch.select(*OBSERVATION_SCHEMA.fieldNames()), zone)
-        dates = [r["date"] for r in touched.select("date").where(F.col("date").isNotNull()).distinct().collect()]
+        keys = [F.regexp_extract("path", f"/{name}=([0-9]+)/", 1).try_cast("int") for name in LAKE_PARTITIONS]
+        touched = local_date(F.make_timestamp_ntz(*keys, F.lit(0)), zone)
+        dates = [r["date"] for r in batch.select(touched.alias("date")).distinct().collect() if r["date"]]
         rebuild_dates(spark, lake, dates, table, zone)
 
     query = (

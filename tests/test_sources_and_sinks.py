@@ -201,6 +201,28 @@ def test_landing_does_not_depend_on_batches(spark):
         assert_same_rows(held.collect(), expected)
 
 
+def test_snapshot_emptied_by_a_redelivery_leaves_the_warehouse(spark):
+    work = tempfile.mkdtemp(prefix="landing-emptied-")
+    deliveries, lake_root, kept = (os.path.join(work, n) for n in ("deliveries", "lake", "lake/_deliveries"))
+    grids = tables.snapshot_grids(spark, f"{data_root()}/sf0.01")
+    first = grids.where(~feed.malformed(grids)).orderBy("filename", "created").limit(1)
+    name = first.first()["filename"]
+    # Made up for the test: the next day's snapshot, and a redelivery whose temperatures miss a station.
+    later = first.withColumn("filename", F.lit("STNOBS_10M_L2_R00_202404151200.nc"))
+    broken = first.withColumn("created", F.expr("created + INTERVAL 1 DAY")).withColumn("ta", F.expr("slice(ta, 2, size(ta))"))
+    listing = spark.createDataFrame([(name, 10), ("STNOBS_10M_L2_R00_202404151200.nc", 10)], "filename string, size long")
+    for number, (delivery, files) in enumerate([(first.union(later), {name, "later"}), (broken, {"later"})]):
+        delivery.write.parquet(os.path.join(deliveries, f"d{number}"))
+        landing.land_deliveries(spark, deliveries + "/*", listing, lake_root, os.path.join(work, "ck"))
+        for table in ("emptied.weather_data", f"{work}/history"):
+            landing.load_warehouse(spark, lake_root, table, os.path.join(work, "ck-" + table.replace("/", "-")))
+            loaded = spark.read.parquet(table) if "/" in table else spark.table(table)
+            assert loaded.select("date").distinct().count() == len(files)
+            assert loaded.count() == len(files) * first.selectExpr("size(station) AS n").first()["n"]
+    plan = plan_text(landing.deliveries_of(spark, kept, ["202404151200"]))
+    assert any("PartitionFilters" in line and "20240415" in line for line in plan.splitlines())
+
+
 def test_weather_views_pipeline_over_lake_slice(spark):
     data_dir = f"{data_root()}/sf0.01"
     lake_root = tempfile.mkdtemp(prefix="views-lake-")
