@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.time import AMSTERDAM
+from stationlake.functions.time import AMSTERDAM, epoch_micros
 from stationlake.plans import feed, trips, warehouse, weather
-from stationlake.session import shared_dir
+from stationlake.session import run_scoped_path, shared_dir
 from stationlake.sinks import writers
 from stationlake.sources import lake as lake_source
 from stationlake.sources import tables
@@ -142,6 +142,18 @@ def lake_month_scan(spark: SparkSession, data_dir: str, year: int = 2024, month:
     return lake_source.read_lake(spark, lake, year, month).select(*OBSERVATION_COLUMNS)
 
 
+def nanos_parquet_scan(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 4) -> DataFrame:
+    """One UTC month of a lake that holds snapshot times as epoch nanoseconds, converted back to timestamps.
+
+    The lake is written from the observation rows; rows without any time have no place in a month.
+    """
+    lake = run_scoped_path(spark, "stationlake", "nanos-lake")
+    filed = feed.with_lake_partitions(tables.observations(spark, data_dir)).where("p_year IS NOT NULL")
+    nanos = filed.withColumn("datetime", epoch_micros("datetime") * 1000)
+    writers.write_partitions(nanos.hint("rebalance", *lake_source.LAKE_PARTITIONS[:3]), lake, lake_source.LAKE_PARTITIONS[:3])
+    return lake_source.read_nanos_lake(spark, lake, year, month).select(*OBSERVATION_COLUMNS)
+
+
 def weather_views_job(spark: SparkSession, data_dir: str, table: str = "staging.weather_data_slice") -> DataFrame:
     """Land the feed, load the newest landed hour into the warehouse table and publish both views.
 

@@ -38,9 +38,18 @@ def read_lake(spark: SparkSession, root: str, year: int | None = None, month: in
     return df
 
 
-def lake_schema() -> StructType:
-    """Observation columns plus the integer partition columns of the partitioned lake."""
-    return StructType(OBSERVATION_SCHEMA.fields + [StructField(p, IntegerType()) for p in LAKE_PARTITIONS])
+def read_nanos_lake(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """A time slice of a partitioned lake whose ``datetime`` is stored as epoch nanoseconds (long)."""
+    rows = spark.read.schema(lake_schema(nanos_schema())).parquet(root)
+    for name, value in zip(LAKE_PARTITIONS, (year, month)):
+        if value is not None:
+            rows = rows.where(F.col(name) == value)
+    return rows.withColumn("datetime", nanos_to_timestamp("datetime"))
+
+
+def lake_schema(rows: StructType = OBSERVATION_SCHEMA) -> StructType:
+    """The columns of ``rows`` plus the integer partition columns of the partitioned lake."""
+    return StructType(rows.fields + [StructField(p, IntegerType()) for p in LAKE_PARTITIONS])
 
 
 def slice_of(run_time) -> dict:
