@@ -1,16 +1,17 @@
 """Toxicity scores from two Kneser-Ney language models, one per class.
 
-Both models predict each byte of a text's words (lower-cased, other characters as one blank)
-from the four bytes before it. Their own counts are discounted, and what the discount frees goes
-to lower-order continuation counts that the two classes share, so an expression that neither
-class knows well says nothing about the class. A text is judged by the ratio of its toxic and
-ordinary log-likelihoods per byte, over the whole text and over its most toxic passage of
-``PASSAGE`` bytes; the second keeps a few insults visible in a long text. A logistic curve fitted
-on labelled texts that the models have not counted turns both into a probability.
+Both models give each word of a text (lower-cased letters) a probability. A word's own count in the
+class is discounted, by more the rarer it is, and what the discounts free goes to a lower order that
+the classes share: in how many texts the word occurs at all. A word that few toxic texts know is therefore
+about as likely in both, while a word that many of them use and ordinary ones don't is far likelier in the
+toxic model, in whatever language. A text is judged by the ratio of its two log-likelihoods per word, over
+the words for which it is above ``MARGIN``: all others only tell languages and topics apart. A logistic
+curve fitted on texts that were not counted turns this into a probability.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,177 +23,137 @@ from pyspark.sql import functions as F
 from stationlake.llm.storage import key_remainder, table, written
 from stationlake.operators.lookup import lookup_join
 
-ORDER = 5
-PASSAGE = 12
-TABLE_BITS = 22
-BLOCK_BYTES = 1 << 19
-DISCOUNT = 0.75
+MARGIN = 2.0
+LEAST_COUNT = 2
+BLOCK_BYTES = 1 << 20
 TOXIC_FROM = 0.7
 LABEL_BROADCAST_ROWS = 1_000_000
 _LETTERS_ONLY = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
-#: Log-likelihood ratio of every counted byte sequence, and of a counted context before a byte
-#: that never followed it. Sequences are packed into a long, the context above the last byte.
-RATIOS_SQL = """
-WITH context AS (
-  SELECT shiftright(gram, 8) AS context, sum(toxic) AS toxic, sum(ordinary) AS ordinary,
-         count_if(toxic > 0) AS toxic_kinds, count_if(ordinary > 0) AS ordinary_kinds
-  FROM {grams} GROUP BY shiftright(gram, 8)
-), lower_order AS (
-  SELECT gram & 4294967295 AS suffix, count(*) AS continuations FROM {grams} GROUP BY gram & 4294967295
-), lower_context AS (
-  SELECT shiftright(suffix, 8) AS context, sum(continuations) AS continuations
-  FROM lower_order GROUP BY shiftright(suffix, 8)
-), joined AS (
-  SELECT g.gram, g.toxic, g.ordinary, c.toxic AS toxic_all, c.ordinary AS ordinary_all,
-         {discount} * c.toxic_kinds AS toxic_free, {discount} * c.ordinary_kinds AS ordinary_free,
-         l.continuations / lc.continuations AS shared
-  FROM {grams} g
-  JOIN context c ON c.context = shiftright(g.gram, 8)
-  JOIN lower_order l ON l.suffix = g.gram & 4294967295
-  JOIN lower_context lc ON lc.context = shiftright(l.suffix, 8)
-)
-SELECT gram,
-       ln(if(toxic_all > 0, (greatest(toxic - {discount}, 0) + toxic_free * shared) / toxic_all, shared))
-       - ln(if(ordinary_all > 0, (greatest(ordinary - {discount}, 0) + ordinary_free * shared) / ordinary_all,
-               shared)) AS ratio
-FROM joined
-UNION ALL
-SELECT context AS gram,
-       ln(if(toxic > 0, {discount} * toxic_kinds / toxic, 1))
-       - ln(if(ordinary > 0, {discount} * ordinary_kinds / ordinary, 1)) AS ratio
-FROM context
-"""
 
 
-def sequences(text: str | None) -> Iterator[np.ndarray]:
-    """The text's runs of ``ORDER`` bytes as packed integers, a block of the text at a time."""
-    letters = b" ".join((text or "").lower().encode("utf-8", "replace").translate(_LETTERS_ONLY).split())
-    if not letters:
-        return
-    data = np.frombuffer(b" " * (ORDER - 1) + letters + b" ", np.uint8)
-    for start in range(0, len(data) - ORDER + 1, BLOCK_BYTES):
-        block = data[start : start + BLOCK_BYTES + ORDER - 1].astype(np.uint64)
-        packed = block[: len(block) - ORDER + 1].copy()
-        for i in range(1, ORDER):
-            packed <<= np.uint64(8)
-            packed |= block[i : len(block) - ORDER + 1 + i]
-        yield packed
-
-
-def place(packed: np.ndarray) -> np.ndarray:
-    """Place of packed sequences in the model's table."""
-    return (packed * _MIX) >> np.uint64(64 - TABLE_BITS)
-
-
-def likelihood_ratios(text: str | None, ratios: np.ndarray) -> tuple[float, float]:
-    """Log-likelihood ratio per byte of the whole text and of its most toxic passage (no word: 0)."""
-    total, n, peak, tail = 0.0, 0, -np.inf, np.zeros(0)
-    for packed in sequences(text):
-        found = ratios[place(packed)]
-        unseen = np.flatnonzero(np.isnan(found))
-        if len(unseen):
-            found[unseen] = np.nan_to_num(ratios[place(packed[unseen] >> np.uint64(8))])
-        total, n = total + float(found.sum(dtype=np.float64)), n + len(found)
-        sums = np.cumsum(np.concatenate([[0.0], tail, found]))
-        if len(sums) > PASSAGE:
-            peak = max(peak, float((sums[PASSAGE:] - sums[:-PASSAGE]).max()))
-        tail = np.concatenate([tail, found])[-(PASSAGE - 1) :]
-    return total / max(n, 1), (peak if n >= PASSAGE else total) / PASSAGE
+def word_blocks(text: str | None) -> Iterator[list[bytes]]:
+    """The text's words, a block of the text at a time."""
+    letters = (text or "").lower().encode("utf-8", "replace").translate(_LETTERS_ONLY)
+    at = 0
+    while at < len(letters):
+        end = letters.find(b" ", at + BLOCK_BYTES)
+        end = len(letters) if end < 0 else end
+        yield letters[at:end].split()
+        at = end
+
+
+def toxic_excess(text: str | None, ratios: dict[bytes, float]) -> float:
+    """Log-likelihood ratio above the margin, per word of the text (no word: 0)."""
+    total, n = 0.0, 0
+    for words in word_blocks(text):
+        total, n = total + sum(map(ratios.get, filter(ratios.__contains__, words))), n + len(words)
+    return total / max(n, 1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The table of log-likelihood ratios and the fitted logistic curve."""
+    """What each telling word adds to the ratio, and the fitted logistic curve."""
 
-    ratios: np.ndarray
-    curve: tuple[float, float, float]
+    ratios: dict[bytes, float]
+    curve: tuple[float, float]
 
     def score(self, text: str | None) -> float:
-        whole, peak = likelihood_ratios(text, self.ratios)
-        return float(1 / (1 + np.exp(-np.clip(np.dot(self.curve, (1.0, whole, peak)), -30, 30))))
+        position = self.curve[0] + self.curve[1] * toxic_excess(text, self.ratios)
+        return float(1 / (1 + np.exp(-np.clip(position, -30, 30))))
 
 
-def sequence_counts(labelled: DataFrame, text: str, label: str) -> DataFrame:
-    """How often each byte sequence occurs in toxic and in ordinary texts.
+def word_counts(labelled: DataFrame) -> DataFrame:
+    """``(word, apart, toxic, ordinary, texts)``: occurrences by class and texts that hold the word.
 
     Counts are merged per batch before the shuffle; the table grows with the labelled texts.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for toxic, texts in batch.groupby("label")["text"]:
-                blocks, held = [], 0
-                for block in (b for t in texts for b in sequences(t)):
-                    blocks.append(block)
-                    held += len(block)
-                    if held > 4 * BLOCK_BYTES:
-                        yield counted(blocks, toxic)
-                        blocks, held = [], 0
-                if blocks:
-                    yield counted(blocks, toxic)
-
-    def counted(blocks: list[np.ndarray], toxic: int) -> pd.DataFrame:
-        packed, times = np.unique(np.concatenate(blocks), return_counts=True)
-        return pd.DataFrame({"gram": packed.astype(np.int64), "toxic": times * toxic, "ordinary": times * (1 - toxic)})
-
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    partial = rows.mapInPandas(count, "gram long, toxic long, ordinary long")
-    return partial.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-
-
-def ratio_table(counts: DataFrame) -> np.ndarray:
-    """The ratios as a table of fixed size; sequences that share a place share their mean ratio."""
-
-    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"place": place(batch["gram"].to_numpy(np.uint64)).astype(np.int32),
-                                "ratio": batch["ratio"]})
-
-    ratios = counts.sparkSession.sql(RATIOS_SQL.replace("{discount}", f"{DISCOUNT}D"), grams=counts)
-    found = ratios.mapInPandas(locate, "place int, ratio double").groupBy("place").agg(
-        F.avg("ratio").cast("float").alias("ratio")).toPandas()
-    full = np.full(1 << TABLE_BITS, np.nan, np.float32)
-    full[found["place"]] = found["ratio"]
-    return full
-
-
-def fit_curve(features: np.ndarray, toxic: np.ndarray, ridge: float = 1e-3) -> tuple[float, float, float]:
+            for apart, rows in batch.groupby("apart"):
+                times, texts = (Counter(), Counter()), Counter()
+                for text, label in zip(rows["text"], rows["label"]):
+                    own = Counter()
+                    for words in word_blocks(text):
+                        own.update(words)
+                    times[label].update(own)
+                    texts.update(own.keys())
+                yield pd.DataFrame({"word": list(texts), "apart": apart, "toxic": [times[1][w] for w in texts],
+                                    "ordinary": [times[0][w] for w in texts], "texts": list(texts.values())})
+
+    partial = labelled.mapInPandas(count, "word binary, apart boolean, toxic long, ordinary long, texts long")
+    return partial.groupBy("word", "apart").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "texts")])
+
+
+def telling_words(counts: DataFrame) -> dict[bytes, float]:
+    """Words whose log-likelihood ratio is above the margin, with the excess."""
+    classes = ("toxic", "ordinary")
+    words = counts.groupBy("word").agg(*[F.sum(c).alias(c) for c in (*classes, "texts")])
+    held = words.agg(F.sum("texts").alias("texts"), F.count("*").alias("kinds"), *[
+        F.sum(c).alias(c) for c in classes], *[
+        F.count_if(F.col(c) == n if n < 3 else F.col(c) >= 3).alias(f"{c}{n}") for c in classes for n in (1, 2, 3)], *[
+        F.count_if(F.col(c) == n).alias(f"{c}_{n}") for c in classes for n in (3, 4)]).first()
+    if not held["toxic"] or not held["ordinary"]:
+        return {}
+    shared = (F.col("texts") + 0.5) / (held["texts"] + 0.5 * held["kinds"])
+    likelihood = []
+    for c in classes:
+        discounts = estimated_discounts(held[f"{c}1"], held[f"{c}2"], held[f"{c}_3"], held[f"{c}_4"])
+        freed = sum(d * held[f"{c}{n}"] for n, d in enumerate(discounts, 1))
+        own = F.col(c) - F.when(F.col(c) == 0, 0.0).when(F.col(c) == 1, discounts[0]).when(
+            F.col(c) == 2, discounts[1]).otherwise(discounts[2])
+        likelihood.append((own + freed * shared) / held[c])
+    excess = F.log(likelihood[0] / likelihood[1]) - MARGIN
+    rows = words.where(F.col("toxic") >= LEAST_COUNT).select("word", excess.alias("excess")).where("excess > 0").toPandas()
+    return {bytes(word): value for word, value in zip(rows["word"], rows["excess"])}
+
+
+def estimated_discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, float, float]:
+    """What to take off a count of 1, 2 and more, from how many words occur once to four times."""
+    if not (once and twice and thrice):
+        return 0.75, 0.75, 0.75
+    scale = once / (once + 2 * twice)
+    found = (1 - 2 * scale * twice / once, 2 - 3 * scale * thrice / twice, 3 - 4 * scale * four_times / thrice)
+    return tuple(float(np.clip(d, 0.05, n - 0.05)) for n, d in enumerate(found, 1))
+
+
+def fit_curve(excess: np.ndarray, toxic: np.ndarray, ridge: float = 1e-4) -> tuple[float, float]:
     """Logistic regression by Newton's method; without both classes every score is 0."""
-    if len(set(toxic)) < 2:
-        return (-30.0, 0.0, 0.0)
-    x = np.column_stack([np.ones(len(features)), features])
-    w = np.zeros(3)
-    for _ in range(50):
+    spread = float(excess.std()) if len(excess) else 0.0
+    if len(set(toxic)) < 2 or not spread:
+        return -30.0, 0.0
+    x = np.column_stack([np.ones(len(excess)), excess / spread])
+    penalty, w = np.diag([1e-6, 1.0]) * ridge * len(x), np.zeros(2)
+    for _ in range(60):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + ridge * len(x) * np.diag([1e-6, 1e-2, 1e-2])
-        step = np.linalg.solve(hessian, x.T @ (toxic - p) - ridge * len(x) * np.array([0, 1e-2, 1e-2]) * w)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (toxic - p) - penalty @ w)
         w += step
         if np.abs(step).max() < 1e-8:
             break
-    return tuple(map(float, w))
+    return float(w[0]), float(w[1] / spread)
 
 
 def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
                        curve_rows: int = 20_000) -> ToxicityModel:
-    """Count the labelled texts and fit the curve on the fifth that is not counted.
+    """Count the labelled texts; the curve is fitted on a fifth of them with the counts of the others.
 
     Rows with a null label are left out. At most ``curve_rows`` texts, chosen by a hash of their
-    key, shape the curve; all others are counted, however many there are.
+    key, shape the curve; the final counts cover all texts, however many there are.
     """
-    labelled = labelled.where(F.col(label).isin(0, 1))
-    apart = F.pmod(F.xxhash64(F.col(key)), F.lit(5)) == 0
-    ratios = ratio_table(written(sequence_counts(labelled.where(~apart), text, label), "sequence-counts"))
-
-    @F.pandas_udf("whole double, peak double")
-    def features(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([likelihood_ratios(t, ratios) for t in texts], columns=["whole", "peak"])
-
-    rows = (labelled.where(apart).select(F.xxhash64(key).alias("h"), F.col(key).alias("k"), features(text).alias("f"),
-                                         F.col(label).cast("double").alias("y"))
-            .orderBy("h", "k").limit(curve_rows).select("f.whole", "f.peak", "y").toPandas())
-    return ToxicityModel(ratios, fit_curve(rows[["whole", "peak"]].to_numpy(), rows["y"].to_numpy()))
+    hashed = F.xxhash64(F.col(key))
+    rows = labelled.where(F.col(label).isin(0, 1)).select(
+        F.col(text).alias("text"), F.col(label).cast("int").alias("label"), hashed.alias("h"),
+        (F.pmod(hashed, F.lit(5)) == 0).alias("apart"))
+    counts = written(word_counts(rows.select("text", "label", "apart")), "word-counts")
+    ratios = telling_words(counts.where("NOT apart"))
+
+    @F.pandas_udf("double")
+    def excess(texts: pd.Series) -> pd.Series:
+        return pd.Series([toxic_excess(t, ratios) for t in texts], dtype="float64")
+
+    chosen = rows.where("apart").select("h", excess("text").alias("excess"), F.col("label").cast("double").alias("y"))
+    shaped = chosen.orderBy("h", "excess", "y").limit(curve_rows).toPandas()
+    return ToxicityModel(telling_words(counts), fit_curve(shaped["excess"].to_numpy(), shaped["y"].to_numpy()))
 
 
 def toxicity_of(model: ToxicityModel) -> Callable[[str], Column]:

@@ -104,6 +104,19 @@ def test_toxicity_on_held_out_texts(spark, odd):
     assert toxicity.fit_toxicity_model(labelled.limit(0)).score("anything") < 0.01
 
 
+def test_toxicity_of_rare_words_in_a_second_language(spark):
+    # Made up for the test: few German texts, half of the toxic ones with an insult of their own.
+    def text(i):
+        words, insult = (GERMAN, " du schnarchgurke") if i % 5 == 0 else (ENGLISH, " you grumblehead")
+        return prose(words, i) + (insult if i % 3 == 0 else "")
+
+    rows = [(i, text(i), int(i % 3 == 0)) for i in range(600)]
+    model = toxicity.fit_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    fresh = [(text(i), i % 3 == 0) for i in range(1000, 1300)]
+    assert all((model.score(t) >= toxicity.TOXIC_FROM) == toxic for t, toxic in fresh)
+    assert model.score(None) == model.score("") < 0.1
+
+
 def brute_fingerprint(text):
     import xxhash
 
