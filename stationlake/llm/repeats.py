@@ -28,6 +28,7 @@ from stationlake.llm.suffixes import suffix_array
 WINDOW = 50
 PIECE_BYTES = 1 << 17
 SORTED_BYTES = 1 << 18
+SLICE_BYTES = 1 << 22
 BUCKET_BYTES = 1 << 27
 SEGMENT_WINDOWS = 64
 FREQUENT_SAMPLE = 5_000
@@ -86,6 +87,16 @@ def powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(np.full(size, base, np.uint64))
 
 
+def slices(texts: list[bytes]) -> Iterator[slice]:
+    """Neighbouring texts of about ``SLICE_BYTES``, so that memory doesn't depend on the size of a batch."""
+    first, size = 0, 0
+    for row, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= SLICE_BYTES or row == len(texts):
+            yield slice(first, row)
+            first, size = row, 0
+
+
 def piece_segments(pieces: list[tuple[int, int, bytes]], window: int, frequent: np.ndarray | None) -> Segments:
     data = np.frombuffer(b"".join(p[2] for p in pieces), np.uint8)
     sizes = np.array([len(p[2]) for p in pieces])
@@ -154,8 +165,8 @@ def repeated_segments(documents: DataFrame, window: int, frequent: np.ndarray, b
     """``(doc, content, whole)`` for each segment whose anchor is in several documents.
 
     ``whole`` says that an earlier document holds the whole segment. Otherwise the document is the
-    segment's first, and other segments with the anchor remain to be compared. Each batch
-    merges its equal segments before the shuffle, so a passage in very many documents arrives once a batch.
+    segment's first, and other segments with the anchor remain to be compared. Equal
+    segments are merged before the shuffle, so a passage in very many documents arrives once a slice of them.
     """
 
     def packed(bucket: np.ndarray, doc: np.ndarray, content: np.ndarray, anchor: np.ndarray | None) -> pd.DataFrame:
@@ -170,15 +181,16 @@ def repeated_segments(documents: DataFrame, window: int, frequent: np.ndarray, b
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.sort_values("doc")
-            found = segments(list(batch["text"]), window, frequent)
-            doc = batch["doc"].to_numpy(np.int64)[found.row]
-            order = np.argsort(found.content, kind="stable")
-            doc, content, anchor = doc[order], found.content[order], found.anchor[order]
-            single = changes(doc, content)
-            doc, content, anchor = doc[single], content[single], anchor[single]
-            first = changes(content)
-            yield packed((anchor[first] % np.uint64(buckets)).astype(np.int32), doc[first], content[first], anchor[first])
-            yield packed((content[~first] % np.uint64(buckets)).astype(np.int32), doc[~first], content[~first], None)
+            texts, docs = list(batch["text"]), batch["doc"].to_numpy(np.int64)
+            for own in slices(texts):
+                found = segments(texts[own], window, frequent)
+                order = np.argsort(found.content, kind="stable")
+                doc, content, anchor = docs[own][found.row[order]], found.content[order], found.anchor[order]
+                single = changes(doc, content)
+                doc, content, anchor = doc[single], content[single], anchor[single]
+                first = changes(content)
+                yield packed((anchor[first] % np.uint64(buckets)).astype(np.int32), doc[first], content[first], anchor[first])
+                yield packed((content[~first] % np.uint64(buckets)).astype(np.int32), doc[~first], content[~first], None)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         known = rows["anchor"].isna()
@@ -239,15 +251,16 @@ def partly_repeated(documents: DataFrame, waiting: DataFrame, window: int, frequ
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = list(batch["text"])
-            found = segments(texts, window, frequent)
-            _, at = matched(found, list(batch["wanted"]))
-            doc = batch["doc"].to_numpy(np.int64)[found.row[at]]
-            yield pd.DataFrame({
-                "bucket": (found.anchor[at] % np.uint64(buckets)).astype(np.int32), "doc": doc,
-                "anchor": found.anchor[at].view(np.int64), "content": found.content[at].view(np.int64),
-                "string": [texts[r][s : s + n + window - 1] for r, s, n in
-                           zip(found.row[at].tolist(), found.start[at].tolist(), found.windows[at].tolist())]})
+            texts, wanted, docs = list(batch["text"]), list(batch["wanted"]), batch["doc"].to_numpy(np.int64)
+            for own in slices(texts):
+                held = segments(texts[own], window, frequent)
+                place = matched(held, wanted[own])[1]
+                found = Segments(*(column[place] for column in held))
+                yield pd.DataFrame({
+                    "bucket": (found.anchor % np.uint64(buckets)).astype(np.int32), "doc": docs[own][found.row],
+                    "anchor": found.anchor.view(np.int64), "content": found.content.view(np.int64),
+                    "string": [texts[own.start + r][s : s + n + window - 1] for r, s, n in
+                               zip(found.row.tolist(), found.start.tolist(), found.windows.tolist())]})
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["anchor", "content"]).sort_values("anchor", ignore_index=True)
@@ -301,9 +314,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     removed = marks.where("whole").select("doc", "content", F.lit(-1).cast("long").alias("bits")).union(partly)
     removed = removed.groupBy("doc").agg(F.flatten(F.collect_list(F.array("content", "bits"))).alias("_removed"))
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def keep(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
-        texts = list(texts)
+    def kept_parts(texts: list[bytes], removed: list) -> list[tuple]:
         found = segments(texts, window, frequent)
         lists = [None if r is None else np.asarray(r, np.int64) for r in removed]
         at, place = matched(found, [None if r is None else r[::2] for r in lists])
@@ -317,6 +328,13 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
             cuts = zip([0, *end[own]], [*start[own], len(content)])
             kept = b"".join([content[a:b] for a, b in cuts])
             results.append((kept, len(content), len(content) - len(kept), own.stop - own.start))
+        return results
+
+    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    def keep(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+        texts, removed, results = list(texts), list(removed), []
+        for own in slices(texts):
+            results += kept_parts(texts[own], removed[own])
         return pd.DataFrame(results, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     joined = documents.withColumn("_doc", F.coalesce(F.col(key).cast("long"), F.lit(_LAST))).join(
