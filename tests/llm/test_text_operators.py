@@ -196,7 +196,7 @@ def test_large_benchmarks_are_searched_in_blocks(spark, monkeypatch):
 def test_licences(spark, odd):
     notice = "Licensed under the Apache License, Version 2.0."
     documents = odd.select("doc_id", "text").union(spark.createDataFrame(
-        [(50, prose(ENGLISH, 4) + "\n" + notice), (51, "a licence to drive")], "doc_id long, text string"))
+        [(50, prose(ENGLISH, 4) + ".\n" + notice), (51, "a licence to drive")], "doc_id long, text string"))
     found = licences.LicenceModel(documents).find(documents).collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(50, 1, "Apache-2.0")]
 
@@ -204,7 +204,7 @@ def test_licences(spark, odd):
 def test_short_licence_names_and_tags(spark):
     lines = {"MIT License": "MIT", "Apache License, Version 2.0": "Apache-2.0", "SPDX-License-Identifier: MIT": "MIT",
              "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "Released under the MIT License.": "MIT",
-             "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "SPDX-License-Identifier: Zlib": None, "a licence to drive": None}
+             "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "SPDX-License-Identifier: Zlib": "unknown", "a licence to drive": None}
     texts = [prose(ENGLISH, n) for n in range(300)] + ["Apache License, Version 2.0"] * 30
     documents = spark.createDataFrame([(n, t) for n, t in enumerate([*lines, *texts])], "doc_id long, text string")
     found = {r.doc_id: r.family for r in licences.LicenceModel(documents).find(documents).collect()}
@@ -226,6 +226,25 @@ def test_versions_of_gnu_licences(spark):
     assert found == dict(enumerate(lines.values()))
 
 
+def test_wrapped_unlisted_and_mentioned_licences(spark):
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    texts = {header: "GPL-3.0", "This project is licensed under the GPLv3.": "GPL-3.0", "Code is under Apache 2.0.": "Apache-2.0",
+             "We installed Apache 2.0 on the old web server.": None, "Licensed under the BSD 2-Clause License.": "unknown",
+             "Redistribution and use in source and binary forms, with or\nwithout modification, are permitted provided that": "unknown",
+             "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+             "granted, provided that the above copyright notice": "unknown", "Distributed under the ISC License.": "unknown",
+             "Available under a CC BY-NC 4.0 licence, see below": "CC-BY-NC-4.0"}
+    rows = list(enumerate([*texts, *(prose(ENGLISH, n) for n in range(300)), None, ""]))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    model = licences.LicenceModel(documents)
+    found = {r.doc_id: r.family for r in model.find(documents).collect()}
+    assert found == {n: family for n, family in enumerate(texts.values()) if family}
+    assert model.find(documents.limit(0)).count() == 0
+
+
 def test_perspectives(spark):
     turns = spark.createDataFrame(
         [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 300, "ann", None),
