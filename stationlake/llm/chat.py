@@ -1,7 +1,8 @@
 """Chat training texts from every participant's perspective.
 
-For each participant of a dialogue the whole dialogue is rendered once with that speaker as the
-assistant and all others as named users; the masks mark what the model should learn to say.
+For each participant of a dialogue the whole dialogue is rendered with that speaker as the assistant
+and all others as named users, very long dialogues in consecutive parts. The masks mark what the
+model should learn to say.
 System turns stay system turns and are nobody's perspective.
 """
 

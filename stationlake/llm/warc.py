@@ -3,7 +3,7 @@
 Every page becomes a transaction of three records: the response (or a revisit that points to an
 earlier response with the same payload), its request, and metadata. The last two name the first
 as concurrent. Reading parses the archives record by record and joins the records of each
-transaction through those identifiers into one nested row.
+transaction through those identifiers into one nested row, whichever record names the other.
 """
 
 from __future__ import annotations
@@ -83,13 +83,14 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
 
 def header_fields(lines: Iterator[bytes]) -> dict[str, str]:
-    """``Name: value`` lines up to the first blank one, names in lower case."""
+    """``Name: value`` lines up to the first blank one, names in lower case, values of a repeated name joined by commas."""
     fields: dict[str, str] = {}
     for line in lines:
         if not line.strip():
             break
         name, _, value = line.decode("utf-8", "replace").partition(":")
-        fields[name.strip().lower()] = value.strip()
+        name, value = name.strip().lower(), value.strip()
+        fields[name] = f"{fields[name]}, {value}" if name in fields else value
     return fields
 
 
@@ -146,15 +147,29 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per transaction: capture_id, response (or revisit), requests and metadata.
 
-    Records that name a response the archives lack form a row whose response is null.
+    A request or metadata belongs to a response that it names, that names it, or that is linked so
+    with the record it names. Records that name a response the archives lack form a row whose
+    response is null.
     """
     whole = F.struct(*[c for c in records.columns if c != "concurrent_to"])
     main = F.col("type").isin("response", "revisit", "resource")
-    capture = F.when(main, F.col("record_id")).otherwise(F.coalesce("concurrent_to", "record_id"))
-    return records.groupBy(capture.alias("capture_id")).agg(
+    named = F.split("concurrent_to", ", ")
+    capture = F.when(main, F.col("record_id")).otherwise(F.coalesce(named[0], "record_id"))
+    groups = written(records.groupBy(capture.alias("capture_id")).agg(
         F.first(F.when(main, whole), ignorenulls=True).alias("response"),
         F.collect_list(F.when(F.col("type") == "request", whole)).alias("requests"),
-        F.collect_list(F.when(F.col("type") == "metadata", whole)).alias("metadata"))
+        F.collect_list(F.when(F.col("type") == "metadata", whole)).alias("metadata"),
+        F.flatten(F.collect_list(F.concat(F.array("record_id"), F.coalesce(named, F.array())))).alias("linked")), "transactions")
+    # Groups without a response join the one that their records are linked with; most archives have none.
+    complete, loose = groups.where("response IS NOT NULL"), groups.where("response IS NULL")
+    owners = complete.select(F.explode("linked").alias("capture_id"), F.col("capture_id").alias("owner")).where(
+        "capture_id <> owner").groupBy("capture_id").agg(F.min("owner").alias("owner"))
+    loose = loose.join(owners, "capture_id", "left")
+    added = loose.where("owner IS NOT NULL").groupBy("owner").agg(*[
+        F.flatten(F.collect_list(kind)).alias(f"more_{kind}") for kind in ("requests", "metadata")])
+    joined = complete.join(added, F.col("capture_id") == F.col("owner"), "left").select("capture_id", "response", *[
+        F.concat(kind, F.coalesce(f"more_{kind}", F.array())).alias(kind) for kind in ("requests", "metadata")])
+    return joined.union(loose.where("owner IS NULL").select(joined.columns))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

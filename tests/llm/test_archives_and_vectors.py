@@ -35,6 +35,26 @@ def test_pages_without_or_with_repeated_ids_are_all_archived(spark):
         ("", "response"), ("", "response"), ("", "revisit"), ("4", "response"), ("4", "revisit")]
 
 
+def test_records_join_whichever_names_the_other(spark):
+    def row(name, kind, concurrent=None):
+        return name, kind, "http://a", concurrent, None, None, 0, {}, None
+
+    records = spark.createDataFrame([
+        row("r1", "response", "q1, m1"), row("q1", "request"), row("m1", "metadata"),  # the response names both
+        row("r2", "response"), row("q2", "request", "r2"), row("m2", "metadata", "q2"),  # through the request
+        row("r3", "response", "q3"), row("q3", "request"), row("m3", "metadata", "q3"),
+        row("r4", "response"), row("q5", "request", "lost"), row("m5", "metadata", "lost")], warc.RECORD_SCHEMA)
+    found = {r.capture_id: (r.response and r.response.record_id, [q.record_id for q in r.requests], [m.record_id for m in r.metadata])
+             for r in warc.assemble_captures(records).collect()}
+    assert found == {**{f"r{n}": (f"r{n}", [f"q{n}"], [f"m{n}"]) for n in (1, 2, 3)}, "r4": ("r4", [], []), "lost": (None, ["q5"], ["m5"])}
+    assert warc.assemble_captures(records.limit(0)).count() == 0
+
+
+def test_repeated_headers_are_kept():
+    block = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Concurrent-To: <a>\r\nWARC-Concurrent-To: <b>\r\nContent-Length: 0\r\n\r\n"
+    assert [r[3] for r in warc.parse_archive(block, True)] == ["<a>, <b>"]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     random = np.random.default_rng(0)
     values = random.normal(size=(400, 8)).astype(np.float32)
