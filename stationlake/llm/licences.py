@@ -1,8 +1,8 @@
 """Finding licence notices in documents, paragraph by paragraph.
 
 A logistic regression over word pairs tells licence families and ordinary paragraphs apart. It is
-trained on the notices below and on paragraphs of the documents themselves that do not speak of
-licences. A paragraph counts if it is likelier a notice than ordinary, if it holds most word pairs of
+trained on the notices below and on all paragraphs of the documents themselves that do not speak of
+licences; paragraphs that hold the same word pairs of notices are alike to it and count as one row. A paragraph counts if it is likelier a notice than ordinary, if it holds most word pairs of
 a usual wording or all of a short name or SPDX tag, and if the family is likelier than in nearly all
 ordinary paragraphs kept out of training. Numbers of a notice must always be there: they tell the
 versions of a licence apart.
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from stationlake.llm.storage import table, written
 
 LEAST_MATCH = 0.6
-BACKGROUND_DOCUMENTS = 2_000
 #: Share of the ordinary paragraphs that must make a family less likely than a notice does.
 ORDINARY_SHARE = 0.999
 #: Paragraphs with such words are not taken as examples of ordinary text.
@@ -129,9 +128,8 @@ def words(values: Iterable[str]) -> Column:
 class LicenceModel:
     """The trained classifier, a threshold for every family, and the notices to compare with."""
 
-    def __init__(self, documents: DataFrame, key: str = "doc_id", text: str = "text",
-                 background_documents: int = BACKGROUND_DOCUMENTS):
-        """Train on the notices and on at most ``background_documents`` documents chosen by a hash of their key."""
+    def __init__(self, documents: DataFrame, key: str = "doc_id", text: str = "text"):
+        """Train on the notices and on every ordinary paragraph; a third of the documents, by a hash of their key, set the thresholds."""
         spark = documents.sparkSession
         self.families = sorted(NOTICES)
         notices = word_pairs(spark.createDataFrame(
@@ -143,32 +141,41 @@ class LicenceModel:
                      words(p for p in set(pairs) if re.search(r"\d", p)).alias("numbers"))
             for family, least, pairs in rows]).alias("notices")
         vectors = CountVectorizer(inputCol="pairs", outputCol="features", binary=True).fit(notices)
-        chosen = documents.select(key, text).orderBy(F.xxhash64(key), key).limit(background_documents)
-        ordinary = paragraphs_of(chosen, key, text).where(~F.col("text").rlike(LICENCE_WORDS))
-        ordinary = word_pairs(ordinary).select("*", self.notices, self.notice_pairs)
-        ordinary = written(ordinary.where(f"{HELD_NOTICE} IS NULL").select(
-            "pairs", (F.pmod(F.xxhash64("key"), F.lit(3)) == 0).alias("apart")), "ordinary-paragraphs")
+        # Splitting texts into word pairs costs most, so finding notices in the same documents reuses them.
+        self.documents, self.paragraphs = (documents, key, text), written(self.known_pairs(documents, key, text), "paragraphs")
+        alike = self.paragraphs.where("ordinary").groupBy(
+            "pairs", (F.pmod(F.xxhash64("key"), F.lit(3)) == 0).alias("apart")).agg(F.count("*").alias("n"))
+        #: Word pairs of notices in ordinary paragraphs, and how many paragraphs hold just these.
+        self.ordinary = written(alike.select("*", self.notices, self.notice_pairs).where(
+            f"{HELD_NOTICE} IS NULL").select("pairs", "apart", "n"), "ordinary-paragraphs")
         number = F.array_position(F.array(*map(F.lit, self.families)), F.col("family")).cast("double")
-        trained = ordinary.where("NOT apart").select("pairs", F.lit(0.0).alias("label"))
-        weight = max(1.0, trained.count() / (4 * notices.count()))
-        rows = vectors.transform(
-            notices.select("pairs", number.alias("label"), F.lit(weight).alias("weight")).union(
-                trained.withColumn("weight", F.lit(1.0))))
+        trained = self.ordinary.where("NOT apart").select("pairs", F.lit(0.0).alias("label"), F.col("n").cast("double").alias("weight"))
+        weight = max(1.0, (trained.agg(F.sum("weight")).first()[0] or 0.0) / (4 * notices.count()))
+        rows = vectors.transform(notices.select("pairs", number.alias("label"), F.lit(weight).alias("weight")).union(trained))
         fitted: LogisticRegressionModel = LogisticRegression(
             family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=60, weightCol="weight").fit(rows.cache())
         rows.unpersist()
         self.pipeline = PipelineModel([vectors, fitted])
-        usual = self.scored(ordinary.where("apart")).agg(*[
-            F.percentile_approx(F.col("likely")[n], ORDINARY_SHARE) for n in range(1, len(self.families) + 1)]).first()
+        # Steps of 0.0001 keep the values to count few.
+        usual = self.scored(self.ordinary.where("apart")).agg(*[
+            F.percentile(F.round(F.col("likely")[n], 4), ORDINARY_SHARE, F.col("n")) for n in range(1, len(self.families) + 1)]).first()
         self.thresholds = {family: share or 0.0 for family, share in zip(self.families, usual)}
 
+    def known_pairs(self, documents: DataFrame, key: str, text: str) -> DataFrame:
+        """Every paragraph with its word pairs that occur in notices, and whether it is ordinary text."""
+        return word_pairs(paragraphs_of(documents, key, text)).select(
+            "key", "paragraph", (~F.col("text").rlike(LICENCE_WORDS)).alias("ordinary"),
+            F.array_sort(F.array_intersect("pairs", self.notice_pairs)).alias("pairs"))
+
     def scored(self, paragraphs: DataFrame) -> DataFrame:
         """``paragraphs`` with the probabilities ``likely`` of ordinary text and of every family."""
         return self.pipeline.transform(paragraphs).select(*paragraphs.columns, vector_to_array("probability").alias("likely"))
 
     def find(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """``(key, paragraph, family, confidence, match)`` of every confirmed licence paragraph."""
-        likely = self.scored(word_pairs(paragraphs_of(documents, key, text)).drop("text"))
+        trained, *names = self.documents
+        known = self.paragraphs if documents is trained and names == [key, text] else self.known_pairs(documents, key, text)
+        likely = self.scored(known.where(F.size("pairs") > 0))
         likely = likely.where(F.col("likely")[0] < 0.5).select("*", self.notices, self.notice_pairs)
         held = likely.withColumn("notice", F.expr(HELD_NOTICE)).where("notice IS NOT NULL")
         place = F.array_position(F.array(*map(F.lit, self.families)), F.col("notice.family")).cast("int")

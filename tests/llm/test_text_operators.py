@@ -212,6 +212,13 @@ def test_short_licence_names_and_tags(spark):
     assert set(found) - set(range(len(lines))) == set(range(len(lines) + 300, len(lines) + 330))
 
 
+def test_licence_model_learns_from_every_paragraph(spark):
+    documents = spark.range(5_000).selectExpr("id AS doc_id", "concat('Number ', id, ' came under the hammer.\\nIt was sold.') AS text")
+    model = licences.LicenceModel(documents.union(spark.createDataFrame([(5_000, "MIT License")], documents.schema)))
+    assert model.ordinary.groupBy().sum("n").first()[0] == 10_000
+    assert model.ordinary.count() <= 4
+
+
 def test_versions_of_gnu_licences(spark):
     terms = "under the terms of the GNU {}General Public License as published by the Free Software Foundation"
     lines = {terms.format(""): "GPL", terms.format("Lesser "): "LGPL", terms.format("Affero "): "AGPL",
