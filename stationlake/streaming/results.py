@@ -18,7 +18,7 @@ from stationlake.session import shared_dir
 
 
 # Bumped whenever a stream's aggregation changes, so old state is never resumed by new code.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def stream_home(spark: SparkSession, name: str, source: str) -> str:

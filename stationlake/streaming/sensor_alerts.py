@@ -1,8 +1,8 @@
 """Alerts for sensors that fall silent while their station keeps reporting.
 
 A station's reports are summed up by day as runs: stretches of reports that all hold a measure, or all
-lack it. A batch of new rows rebuilds the runs of the days that it touches, so late rows correct
-them and a repeated batch changes nothing. Alerts are read off the runs joined over midnight; a silent
+lack it. New rows are taken in batch by batch; then the runs of the days that they touch are rebuilt,
+each day once, so late rows correct them and a repeated batch changes nothing. Alerts are read off the runs joined over midnight; a silent
 run that is still open is an alert without an end.
 """
 
@@ -51,12 +51,26 @@ def joined_runs(runs: DataFrame, keys: list[str], missed: int) -> DataFrame:
 def daily_runs(held: DataFrame, missed: int = MISSED_REPORTS) -> DataFrame:
     """Runs of each station, measure and day from its reports."""
     once = held.groupBy("station", "obs_time", "p_day").agg(*[F.bit_or(f"held{i}").alias(f"held{i}") for i in range(WORDS)])
+    day = Window.partitionBy("station", "p_day")
+    order = day.orderBy("obs_time")
+    changed = [F.col(f"held{i}").bitwiseXOR(F.lag(f"held{i}").over(order)) for i in range(WORDS)]
+    numbered = once.select(
+        "*", F.row_number().over(order).alias("n"), F.lag("obs_time").over(order).alias("before"),
+        F.collect_list("obs_time").over(order.rowsBetween(0, missed - 1)).alias("next"),
+        F.count("*").over(day).alias("day_reports"), F.max("obs_time").over(day).alias("day_end"),
+        # All measures begin a run with the day's first report, later only those that come or go.
+        *[F.coalesce(c, F.lit(-1)).alias(f"changed{i}") for i, c in enumerate(changed)])
     entries = ", ".join(
-        f"named_struct('column_name', '{m}', 'present', held{i // WORD_BITS} & {1 << i % WORD_BITS}L <> 0)"
-        for i, m in enumerate(MEASURES))
-    each = once.selectExpr("station", "p_day", "obs_time AS first_at", "obs_time AS last_at", "1L AS reports",
-                           "array(obs_time) AS firsts", f"inline(array({entries}))")
-    return joined_runs(each, ["station", "column_name", "p_day"], missed)
+        f"named_struct('column_name', '{m}', 'present', held{i // WORD_BITS} & {1 << i % WORD_BITS}L <> 0, "
+        f"'begins', changed{i // WORD_BITS} & {1 << i % WORD_BITS}L <> 0)" for i, m in enumerate(MEASURES))
+    begun = numbered.where(" OR ".join(f"changed{i} <> 0" for i in range(WORDS))).selectExpr(
+        "station", "p_day", "obs_time", "n", "before", "next", "day_reports", "day_end",
+        f"inline(filter(array({entries}), e -> e.begins))")
+    runs = Window.partitionBy("station", "p_day", "column_name").orderBy("n")
+    return begun.withColumn("reports", F.coalesce(F.lead("n").over(runs), F.col("day_reports") + 1) - F.col("n")).select(
+        "station", "column_name", "p_day", "present", F.col("obs_time").alias("first_at"),
+        F.coalesce(F.lead("before").over(runs), "day_end").alias("last_at"), "reports",
+        F.slice("next", 1, F.least("reports", F.lit(missed)).cast("int")).alias("firsts"))
 
 
 def alerts(runs: DataFrame, missed: int = MISSED_REPORTS) -> DataFrame:
@@ -73,21 +87,26 @@ def alerts(runs: DataFrame, missed: int = MISSED_REPORTS) -> DataFrame:
 def alerts_from_files(spark: SparkSession, source: str, home: str, missed: int = MISSED_REPORTS,
                       files_per_batch: int = 16) -> DataFrame:
     """Bring the alerts up to date with every new observation file under ``source``; returns all alerts."""
-    held, runs = f"{home}/reports", f"{home}/runs-{missed}"
+    held, runs, built = f"{home}/reports-{missed}", f"{home}/runs-{missed}", f"{home}/built-{missed}"
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        writers.write_partitions(reports(batch).withColumn("p_batch", F.lit(batch_id)), held, ["p_day", "p_batch"])
-        new = spark.read.schema(f"{REPORTS}, p_batch long").parquet(held).where(F.col("p_batch") == batch_id)
-        days = [row["p_day"] for row in new.select("p_day").distinct().collect()]
-        touched = spark.read.schema(REPORTS).parquet(held).where(F.col("p_day").isin(days))
-        writers.write_partitions(daily_runs(touched, missed), runs, ["p_day"])
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        rows = reports(batch).withColumn("p_batch", F.lit(batch_id).cast("long"))
+        writers.write_partitions(rows.hint("rebalance", "p_day"), held, ["p_day", "p_batch"])
 
-    for path, schema in ((held, f"{REPORTS}, p_batch long"), (runs, RUNS)):
-        keys = ["p_day", "p_batch"] if path == held else ["p_day"]
+    for path, schema, keys in ((held, f"{REPORTS}, p_batch long", ["p_day", "p_batch"]), (runs, RUNS, ["p_day"]),
+                               (built, "p_batch long", [])):
         spark.createDataFrame([], schema).write.mode("append").partitionBy(*keys).parquet(path)
     observation_stream(spark, source, files_per_batch).writeStream.option(
-        "checkpointLocation", f"{home}/checkpoint-{missed}").foreachBatch(update).trigger(
+        "checkpointLocation", f"{home}/checkpoint-{missed}").foreachBatch(take_in).trigger(
         availableNow=True).start().awaitTermination()
+    # Batches count as built only after their days' runs are written, so a broken-off rebuild is made up for.
+    last = spark.read.schema("p_batch long").parquet(built).agg(F.max("p_batch")).first()[0]
+    taken = spark.read.schema(f"{REPORTS}, p_batch long").parquet(held)
+    new = taken.where(F.col("p_batch") > (-1 if last is None else last)).groupBy("p_day").agg(F.max("p_batch").alias("p_batch")).collect()
+    if new:
+        touched = taken.where(F.col("p_day").isin([row["p_day"] for row in new]))
+        writers.write_partitions(daily_runs(touched, missed).hint("rebalance", "p_day"), runs, ["p_day"])
+        spark.createDataFrame([(max(row["p_batch"] for row in new),)], "p_batch long").write.mode("append").parquet(built)
     return alerts(spark.read.schema(RUNS).parquet(runs), missed)
 
 

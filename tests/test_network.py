@@ -84,6 +84,18 @@ def test_alerts_open_early_and_follow_late_rows(spark):
     assert after([("a", 90, 3.0)], 4) == []
 
 
+def test_a_backlog_rebuilds_each_day_once(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="alerts-")
+    for n in range(5):
+        observations(spark, [("a", 10 * n, None if n in (1, 2) else 1.0)]).coalesce(1).write.parquet(f"{work}/files/part={n}")
+    built, daily_runs = [], sensor_alerts.daily_runs
+    monkeypatch.setattr(sensor_alerts, "daily_runs", lambda held, missed: built.append(held.count()) or daily_runs(held, missed))
+    for _ in range(2):
+        found = sensor_alerts.alerts_from_files(spark, f"{work}/files/*", f"{work}/state", files_per_batch=1).collect()
+        assert [(r.station, r.missed_reports, r.resumed_at - r.last_value_at) for r in found] == [("a", 2, dt.timedelta(minutes=30))]
+    assert built == [5]
+
+
 def test_offsets_solve_the_network(spark):
     pick = random.Random(4)
     rows = [(f"s{s}", 10 * t, pick.gauss(10, 5) + s) for t in range(60) for s in range(9) if s // 3 != 2 and pick.random() < 0.6]
